@@ -21,7 +21,7 @@ def cents(amount: Column | str) -> Column:
     """Amount rounded half-up to cents as ``decimal(18,2)``; NaN and null give null."""
     a = _col(amount)
     return F.when(a.isNull() | F.isnan(a), F.lit(None)).otherwise(
-        F.round(a.cast("decimal(38,10)"), 2).cast(MONEY)
+        F.round(a.try_cast("decimal(38,10)"), 2).cast(MONEY)
     )
 
 

@@ -52,7 +52,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB SQL stating what each report returns, used by the tests as a second
 # implementation over the same Parquet tables (registered as views by name).
-CENTS = "CASE WHEN isnan(amount) THEN NULL ELSE ROUND(CAST(amount AS DECIMAL(38,10)), 2) END"
+CENTS = "ROUND(TRY_CAST(amount AS DECIMAL(38,10)), 2)"
 REVENUE = f"CAST(COALESCE(SUM({CENTS}), 0) AS DOUBLE)"
 CUSTOMER = r"upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'))"
 
