@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import revenue_sum, revenue_sum_nullable
-from tidemark.operators.staging import customer_key
+from tidemark.functions.text import customer_key
 
 
 def daily_revenue(stg: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import reports
+from tidemark.plans import audits, customers, quality, refine, reports, trends
 
 ALL: dict[str, str] = {
     "stg_orders": reports.STG_ORDERS_SQL,
@@ -14,4 +14,43 @@ ALL: dict[str, str] = {
     "customer_order_summary": reports.CUSTOMER_ORDER_SUMMARY_SQL,
     "top_customers": reports.TOP_CUSTOMERS_SQL,
     "revenue_by_category": reports.REVENUE_BY_CATEGORY_SQL,
+    "unknown_product_orders": audits.UNKNOWN_PRODUCT_ORDERS_SQL,
+    "amount_price_mismatch": audits.AMOUNT_PRICE_MISMATCH_SQL,
+    "late_arrival_report": audits.LATE_ARRIVAL_REPORT_SQL,
+    "duplicate_conflicts": audits.DUPLICATE_CONFLICTS_SQL,
+    "data_quality_profile": audits.DATA_QUALITY_PROFILE_SQL,
+    "silver_bronze_reconciliation": audits.SILVER_BRONZE_RECONCILIATION_SQL,
+    "bronze_file_manifest": audits.BRONZE_FILE_MANIFEST_SQL,
+    "landing_gap_alerts": audits.LANDING_GAP_ALERTS_SQL,
+    "late_revenue_restatement": audits.LATE_REVENUE_RESTATEMENT_SQL,
+    "cumulative_daily_revenue": trends.CUMULATIVE_DAILY_REVENUE_SQL,
+    "day_over_day_revenue_change": trends.DAY_OVER_DAY_REVENUE_CHANGE_SQL,
+    "hourly_order_profile": trends.HOURLY_ORDER_PROFILE_SQL,
+    "weekly_category_share": trends.WEEKLY_CATEGORY_SHARE_SQL,
+    "product_daily_sales": trends.PRODUCT_DAILY_SALES_SQL,
+    "monthly_category_rollup": trends.MONTHLY_CATEGORY_ROLLUP_SQL,
+    "revenue_cube": trends.REVENUE_CUBE_SQL,
+    "product_rank_by_category": trends.PRODUCT_RANK_BY_CATEGORY_SQL,
+    "customer_rfm_scores": customers.CUSTOMER_RFM_SCORES_SQL,
+    "customer_id_variants": customers.CUSTOMER_ID_VARIANTS_SQL,
+    "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
+    "new_vs_returning_daily": customers.NEW_VS_RETURNING_DAILY_SQL,
+    "repeat_order_intervals": customers.REPEAT_ORDER_INTERVALS_SQL,
+    "customer_sessions": customers.CUSTOMER_SESSIONS_SQL,
+    "source_freshness": quality.SOURCE_FRESHNESS_SQL,
+    "quality_gate": quality.QUALITY_GATE_SQL,
+    "silver_key_checks": quality.SILVER_KEY_CHECKS_SQL,
+    "silver_repeated_keys": quality.SILVER_REPEATED_KEYS_SQL,
+    "report_reconciliation": quality.REPORT_RECONCILIATION_SQL,
+    "silver_schema_validation": quality.SILVER_SCHEMA_VALIDATION_SQL,
+    "bronze_to_silver": refine.BRONZE_TO_SILVER_SQL,
+    "silver_dedup_repair": refine.SILVER_DEDUP_REPAIR_SQL,
+    "silver_upsert_latest": refine.SILVER_UPSERT_LATEST_SQL,
+    "daily_revenue_incremental_refresh": refine.DAILY_REVENUE_INCREMENTAL_REFRESH_SQL,
+    "daily_revenue_as_of": refine.DAILY_REVENUE_AS_OF_SQL,
+    "retention_expiry": refine.RETENTION_EXPIRY_SQL,
+    "bronze_file_expiry": refine.BRONZE_FILE_EXPIRY_SQL,
+    "bronze_landing_day_scan": refine.BRONZE_LANDING_DAY_SCAN_SQL,
+    "price_orders": refine.PRICE_ORDERS_SQL,
+    "assign_time_ordered_keys": refine.ASSIGN_TIME_ORDERED_KEYS_SQL,
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import reports as R
 from tidemark.operators.staging import staged_view
+from tidemark.plans.sql_parts import CENTS, CUSTOMER, REVENUE
 from tidemark.session import table
 
 
@@ -52,9 +53,6 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB SQL stating what each report returns, used by the tests as a second
 # implementation over the same Parquet tables (registered as views by name).
-CENTS = "ROUND(TRY_CAST(amount AS DECIMAL(38,10)), 2)"
-REVENUE = f"CAST(COALESCE(SUM({CENTS}), 0) AS DOUBLE)"
-CUSTOMER = r"upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'))"
 
 STG_ORDERS_SQL = """
 SELECT transaction_id AS order_id, customer_id, product_id, amount,
