@@ -26,16 +26,14 @@ def heavy_hitter_products(events: DataFrame, min_share: float = 0.01) -> DataFra
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("est_rows"))
     )
-    total = counts.agg(F.sum("est_rows").cast("bigint").alias("n_rows"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_rows") >= F.lit(min_share) * F.col("n_rows"))
-        .select(
-            "product_id",
-            "est_rows",
-            (F.col("est_rows") / F.col("n_rows")).alias("share"),
-            "n_rows",
-        )
+    # The total is a scalar subquery over the (small) per-product counts: one
+    # number, evaluated once, with no join and nothing collected to the driver.
+    n_rows = counts.agg(F.sum("est_rows").cast("bigint")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(min_share) * n_rows).select(
+        "product_id",
+        "est_rows",
+        (F.col("est_rows") / n_rows).alias("share"),
+        n_rows.alias("n_rows"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, trends
+from tidemark.plans import audits, customers, quality, refine, reports, sketches, trends
 
 ALL: dict[str, str] = {
     "stg_orders": reports.STG_ORDERS_SQL,
@@ -53,4 +53,5 @@ ALL: dict[str, str] = {
     "bronze_landing_day_scan": refine.BRONZE_LANDING_DAY_SCAN_SQL,
     "price_orders": refine.PRICE_ORDERS_SQL,
     "assign_time_ordered_keys": refine.ASSIGN_TIME_ORDERED_KEYS_SQL,
+    "unit_price_outliers": sketches.UNIT_PRICE_OUTLIERS_SQL,
 }

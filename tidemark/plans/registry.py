@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, trends
+from tidemark.plans import audits, customers, quality, refine, reports, sketches, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -55,4 +55,9 @@ JOBS = {
     "bronze_landing_day_scan": refine.bronze_landing_day_scan,
     "price_orders": refine.price_orders,
     "assign_time_ordered_keys": refine.assign_time_ordered_keys,
+    "approx_heavy_hitter_products": sketches.approx_heavy_hitter_products,
+    "approx_daily_customers": sketches.approx_daily_customers,
+    "approx_amount_quantiles": sketches.approx_amount_quantiles,
+    "unit_price_outliers": sketches.unit_price_outliers,
+    "product_copurchase_components": sketches.product_copurchase_components,
 }
