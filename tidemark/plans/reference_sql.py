@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, sketches, trends
+from tidemark.plans import audits, customers, quality, refine, reports, sketches, storage, trends
 
 ALL: dict[str, str] = {
     "stg_orders": reports.STG_ORDERS_SQL,
@@ -54,4 +54,10 @@ ALL: dict[str, str] = {
     "price_orders": refine.PRICE_ORDERS_SQL,
     "assign_time_ordered_keys": refine.ASSIGN_TIME_ORDERED_KEYS_SQL,
     "unit_price_outliers": sketches.UNIT_PRICE_OUTLIERS_SQL,
+    "bronze_landing": storage.BRONZE_LANDING_SQL,
+    "silver_create": storage.SILVER_CREATE_SQL,
+    "silver_append": storage.SILVER_APPEND_SQL,
+    "silver_schema_merge": storage.SILVER_SCHEMA_MERGE_SQL,
+    "silver_external_scan": storage.SILVER_EXTERNAL_SCAN_SQL,
+    "gold_table_refresh": storage.GOLD_TABLE_REFRESH_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, sketches, trends
+from tidemark.plans import audits, customers, quality, refine, reports, sketches, storage, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -60,4 +60,10 @@ JOBS = {
     "approx_amount_quantiles": sketches.approx_amount_quantiles,
     "unit_price_outliers": sketches.unit_price_outliers,
     "product_copurchase_components": sketches.product_copurchase_components,
+    "bronze_landing": storage.bronze_landing,
+    "silver_create": storage.silver_create,
+    "silver_append": storage.silver_append,
+    "silver_schema_merge": storage.silver_schema_merge,
+    "silver_external_scan": storage.silver_external_scan,
+    "gold_table_refresh": storage.gold_table_refresh,
 }
