@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, sketches, storage, trends
+from tidemark.plans import audits, customers, landing, quality, refine, reports, sketches, storage, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -66,4 +66,7 @@ JOBS = {
     "silver_schema_merge": storage.silver_schema_merge,
     "silver_external_scan": storage.silver_external_scan,
     "gold_table_refresh": storage.gold_table_refresh,
+    "bronze_json_scan": landing.bronze_json_scan,
+    "bronze_scan_quarantine": landing.bronze_scan_quarantine,
+    "json_field_inventory": landing.json_field_inventory,
 }
