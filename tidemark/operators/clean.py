@@ -64,12 +64,15 @@ def as_timestamp(at: dt.datetime | str | Column) -> Column:
     return F.lit(str(at)).cast("timestamp")
 
 
-def clean_records(bronze: DataFrame, ingested_at: dt.datetime | str | Column) -> DataFrame:
+def clean_records(
+    bronze: DataFrame, ingested_at: dt.datetime | str | Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Silver-shaped rows from bronze records; text is kept byte for byte.
 
     ``amount`` below 0 or null becomes 0.0 (NaN is kept), ``event_timestamp`` is
     the strictly parsed ``transaction_date`` and ``ingested_at`` is one value for
     the whole write (a column may be passed to stamp each row differently).
+    Columns named in ``keep`` are carried through after the nine silver columns.
     """
     return bronze.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
@@ -81,6 +84,7 @@ def clean_records(bronze: DataFrame, ingested_at: dt.datetime | str | Column) ->
         F.col("payment_method").cast("string").alias("payment_method"),
         parse_event_time("transaction_date").alias("event_timestamp"),
         as_timestamp(ingested_at).alias("ingested_at"),
+        *keep,
     )
 
 

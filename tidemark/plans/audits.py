@@ -184,13 +184,13 @@ SURVIVOR_ORDER_SQL = (
 )
 
 
-def cleaned_sql(ingested_at: str) -> str:
+def cleaned_sql(ingested_at: str, extra: str = "") -> str:
     """Bronze rows cleaned into the silver layout, stamped with the SQL expression ``ingested_at``."""
     return f"""
   SELECT transaction_id, customer_id, product_id,
          CASE WHEN amount >= 0 THEN amount ELSE 0.0 END AS amount,
          quantity, discount_code, payment_method,
-         {EVENT} AS event_timestamp, {ingested_at} AS ingested_at, landed_at
+         {EVENT} AS event_timestamp, {ingested_at} AS ingested_at, landed_at{extra}
   FROM order_events"""
 
 

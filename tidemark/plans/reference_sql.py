@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, quality, refine, reports, sketches, storage, trends
+from tidemark.plans import audits, customers, pipeline, quality, refine, reports, sketches, storage, trends
 
 ALL: dict[str, str] = {
     "stg_orders": reports.STG_ORDERS_SQL,
@@ -60,4 +60,6 @@ ALL: dict[str, str] = {
     "silver_schema_merge": storage.SILVER_SCHEMA_MERGE_SQL,
     "silver_external_scan": storage.SILVER_EXTERNAL_SCAN_SQL,
     "gold_table_refresh": storage.GOLD_TABLE_REFRESH_SQL,
+    "daily_medallion_run": pipeline.DAILY_MEDALLION_RUN_SQL,
+    "incremental_bronze_load": pipeline.INCREMENTAL_BRONZE_LOAD_SQL,
 }

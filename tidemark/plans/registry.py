@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, landing, quality, refine, reports, sketches, storage, trends
+from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -69,4 +69,6 @@ JOBS = {
     "bronze_json_scan": landing.bronze_json_scan,
     "bronze_scan_quarantine": landing.bronze_scan_quarantine,
     "json_field_inventory": landing.json_field_inventory,
+    "daily_medallion_run": pipeline.daily_medallion_run,
+    "incremental_bronze_load": pipeline.incremental_bronze_load,
 }
