@@ -228,16 +228,14 @@ def validate_schema(
 def reconcile_reports(silver_stg: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
     """Silver revenue against the sums of the daily and product reports; pass when equal to the cent."""
     total = silver_stg.agg(F.sum(cents("amount")).alias("s"))
-    d = daily.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)")).alias("d"))
-    p = products.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)")).alias("p"))
+    d = daily.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)"))).scalar()
+    p = products.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)"))).scalar()
     zero = F.lit(0).cast("decimal(18,2)")
     return (
-        total.crossJoin(d)
-        .crossJoin(p)
-        .select(
+        total.select(
             F.coalesce("s", zero).alias("s"),
-            F.coalesce("d", zero).alias("d"),
-            F.coalesce("p", zero).alias("p"),
+            F.coalesce(d, zero).alias("d"),
+            F.coalesce(p, zero).alias("p"),
         )
         .select(
             F.col("s").cast("double").alias("silver_revenue"),

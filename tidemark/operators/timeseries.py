@@ -51,20 +51,19 @@ def day_over_day_revenue_change(stg: DataFrame) -> DataFrame:
     before the first order day is null.
     """
     d = daily_cents(stg)
-    first = d.agg(F.min("order_date").alias("first"))
+    first = d.agg(F.min("order_date")).scalar()
     prev = d.select(F.date_add("order_date", 1).alias("order_date"), F.col("rev").alias("prev"))
     week = d.select(F.date_add("order_date", 7).alias("order_date"), F.col("rev").alias("week"))
     zero = F.lit(0).cast(MONEY)
 
     def neighbour(col: str, days: int):
-        return F.when(F.date_sub("order_date", days) < F.col("first"), F.lit(None).cast(MONEY)).otherwise(
+        return F.when(F.date_sub("order_date", days) < first, F.lit(None).cast(MONEY)).otherwise(
             F.coalesce(F.col(col), zero)
         )
 
     j = (
         d.join(prev, "order_date", "left")
         .join(week, "order_date", "left")
-        .crossJoin(F.broadcast(first))
         .withColumn("p", neighbour("prev", 1))
         .withColumn("w", neighbour("week", 7))
     )
