@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, pipeline, quality, refine, reports, sketches, storage, trends
+from tidemark.plans import audits, customers, pipeline, quality, refine, reports, sketches, storage, streams, trends
 
 ALL: dict[str, str] = {
     "stg_orders": reports.STG_ORDERS_SQL,
@@ -62,4 +62,7 @@ ALL: dict[str, str] = {
     "gold_table_refresh": storage.GOLD_TABLE_REFRESH_SQL,
     "daily_medallion_run": pipeline.DAILY_MEDALLION_RUN_SQL,
     "incremental_bronze_load": pipeline.INCREMENTAL_BRONZE_LOAD_SQL,
+    "streaming_bronze_ingest": streams.STREAMING_BRONZE_INGEST_SQL,
+    "streaming_daily_revenue": streams.STREAMING_DAILY_REVENUE_SQL,
+    "streaming_hourly_revenue_sliding": streams.STREAMING_HOURLY_REVENUE_SLIDING_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, trends
+from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, streams, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -71,4 +71,8 @@ JOBS = {
     "json_field_inventory": landing.json_field_inventory,
     "daily_medallion_run": pipeline.daily_medallion_run,
     "incremental_bronze_load": pipeline.incremental_bronze_load,
+    "streaming_bronze_ingest": streams.streaming_bronze_ingest,
+    "streaming_daily_revenue": streams.streaming_daily_revenue,
+    "streaming_hourly_revenue_sliding": streams.streaming_hourly_revenue_sliding,
+    "streaming_dedup_watermark": streams.streaming_dedup_watermark,
 }
