@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, streams, trends
+from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, streams, synth, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -75,4 +75,7 @@ JOBS = {
     "streaming_daily_revenue": streams.streaming_daily_revenue,
     "streaming_hourly_revenue_sliding": streams.streaming_hourly_revenue_sliding,
     "streaming_dedup_watermark": streams.streaming_dedup_watermark,
+    "synth_catalog": synth.synth_catalog,
+    "synth_orders": synth.synth_orders,
+    "mock_order_landing": synth.mock_order_landing,
 }
