@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import audits, customers, landing, pipeline, quality, refine, reports, sketches, storage, streams, synth, trends
+from tidemark.plans import audits, customers, landing, models, pipeline, quality, refine, reports, sketches, storage, streams, synth, trends
 
 JOBS = {
     "stg_orders": reports.stg_orders,
@@ -78,4 +78,7 @@ JOBS = {
     "synth_catalog": synth.synth_catalog,
     "synth_orders": synth.synth_orders,
     "mock_order_landing": synth.mock_order_landing,
+    "customer_segments_kmeans": models.customer_segments_kmeans,
+    "daily_revenue_forecast": models.daily_revenue_forecast,
+    "repeat_purchase_propensity": models.repeat_purchase_propensity,
 }
