@@ -1,10 +1,14 @@
 """Daily run and incremental load: restarts, reruns and a failing gate."""
 
+import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from tidemark.operators import clean as CL
 from tidemark.plans import pipeline as P
+from tidemark.sources import bronze as B
 from tidemark.sources import tables as TB
 
 
@@ -60,3 +64,21 @@ def test_failed_gate_keeps_previous_gold(spark, sf_small, scratch):
     assert any(r.status == "error" for r in late)
     assert silver().count() == n_silver
     assert _rows(spark.table(gold["daily_revenue"])) == first
+
+
+def test_refine_from_landing_root(spark, sf_small, scratch):
+    events = spark.read.parquet(f"{sf_small}/order_events.parquet")
+    root = os.path.join(scratch, "bronze")
+    os.makedirs(root)
+    name = f"silver_{uuid.uuid4().hex[:8]}"
+    loc = os.path.join(scratch, name)
+    assert P.refine(spark, root, name, loc, "2026-05-15 00:30:00") == 0
+    with pytest.raises(Exception):
+        P.refine(spark, os.path.join(scratch, "missing"), name, loc, "2026-05-15 00:30:00")
+    B.land_bronze(events, root, dt.datetime(2026, 5, 14, 9, 0, 0))
+    n = P.refine(spark, root, name, loc, "2026-05-15 00:30:00")
+    assert n == events.select("transaction_id").distinct().count()
+    assert P.refine(spark, root, name, loc, "2026-05-16 00:30:00") == 0
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["write.format.default"] == "parquet"
+

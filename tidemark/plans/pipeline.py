@@ -27,6 +27,7 @@ from tidemark.plans.audits import SURVIVOR_ORDER_SQL, cleaned_sql
 from tidemark.plans.quality import FRESH_AT, QUALITY_GATE_SQL
 from tidemark.plans.refine import BRONZE_TO_SILVER_SQL, RUN_AT, SILVER_COLS_SQL
 from tidemark.session import scratch_path, table
+from tidemark.sources import bronze as B
 from tidemark.sources import tables as TB
 
 # Landing time before which the incremental load stops, before being restarted.
@@ -72,6 +73,40 @@ def run_daily(
     return report
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` holds at least one row (reads at most one row)."""
+    return not df.isEmpty()
+
+
+def refine(
+    spark: SparkSession,
+    bronze_root: str,
+    silver_table: str,
+    silver_location: str,
+    at: dt.datetime | str,
+    properties: dict[str, str] | None = None,
+) -> int:
+    """The cleaning job: read every landed file under ``bronze_root`` and add its new orders to silver.
+
+    Creates the silver table (with ``properties``) on the first run and appends
+    afterwards, only keys silver does not hold yet, so a rerun appends nothing. An
+    existing landing root without files is a no-op; a missing root raises. Returns
+    the number of rows appended.
+    """
+    bronze = B.read_bronze(spark, bronze_root)
+    if not has_rows(bronze):
+        return 0
+    exists = TB.table_exists(spark, silver_table)
+    held = spark.table(silver_table) if exists else spark.createDataFrame([], CL.SILVER_DDL)
+    before = spark.table(silver_table).count() if exists else 0
+    rows = CL.new_silver_rows(bronze, held, at)
+    if exists:
+        TB.append_rows(rows, silver_table)
+    else:
+        TB.create_table(rows, silver_table, silver_location, properties or TB.SILVER_PROPERTIES)
+    return TB.read_source(spark, silver_table).count() - before
+
+
 LOG_DDL = "source_file string, landed_at timestamp"
 
 
