@@ -137,11 +137,21 @@ def event_day_revenue(events: DataFrame, delay_days: int = 3) -> DataFrame:
         parse_event_time("transaction_date").alias("event_time"),
         CL.clamp_non_negative(F.col("amount").cast("double")).alias("amount"),
     ).where(F.col("event_time").isNotNull())
-    batches = rows.groupBy("landed_at").agg(F.max("event_time").alias("batch_max"))
-    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select(
+    # Running maximum over earlier batches in two levels, so no window sorts all
+    # batches in one task: within a landing day, and across days (one row per day).
+    batches = rows.groupBy("landed_at").agg(F.max("event_time").alias("batch_max")).withColumn(
+        "_day", F.to_date("landed_at")
+    )
+    before = Window.partitionBy("_day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    within = batches.withColumn("_in_day", F.max("batch_max").over(before))
+    days = batches.groupBy("_day").agg(F.max("batch_max").alias("day_max"))
+    prior = days.select(
+        "_day",
+        F.max("day_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+    )
+    marks = within.join(prior, "_day").select(
         "landed_at",
-        (F.max("batch_max").over(earlier) - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("watermark"),
+        (F.greatest("_in_day", "_prior") - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("watermark"),
     )
     flagged = rows.join(marks, "landed_at").withColumn(
         "late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
