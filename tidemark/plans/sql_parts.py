@@ -1,4 +1,4 @@
-"""Shared DuckDB expressions for the reference SQL that restates each query.
+"""Shared DuckDB expressions for the SQL that restates each query.
 
 These are the same rules the Spark code applies, written for DuckDB over the same
 Parquet tables: money rounded half-up to cents with NaN skipped, strict event-time
