@@ -64,6 +64,33 @@ def as_timestamp(at: dt.datetime | str | Column) -> Column:
     return F.lit(str(at)).cast("timestamp")
 
 
+# Types of the cleaned columns; all others keep their type.
+CLEAN_TYPES = {
+    "transaction_id": "string",
+    "customer_id": "string",
+    "product_id": "string",
+    "amount": "double",
+    "quantity": "int",
+    "discount_code": "string",
+    "payment_method": "string",
+}
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast each named column to its type in one projection."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def stamp_ingestion(df: DataFrame, at: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Add ``ingested_at``: one load time for the whole write (the current time when ``at`` is None)."""
+    return df.withColumn("ingested_at", F.current_timestamp() if at is None else as_timestamp(at))
+
+
+def drop_raw(df: DataFrame) -> DataFrame:
+    """Remove the raw event-time text once ``event_timestamp`` is derived."""
+    return df.drop("transaction_date")
+
+
 def clean_records(
     bronze: DataFrame, ingested_at: dt.datetime | str | Column, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -73,19 +100,17 @@ def clean_records(
     the strictly parsed ``transaction_date`` and ``ingested_at`` is one value for
     the whole write (a column may be passed to stamp each row differently).
     Columns named in ``keep`` are carried through after the nine silver columns.
+    The steps are separate functions, but Catalyst collapses them into one projection.
     """
-    return bronze.select(
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.col("customer_id").cast("string").alias("customer_id"),
-        F.col("product_id").cast("string").alias("product_id"),
-        clamp_non_negative(F.col("amount").cast("double")).alias("amount"),
-        F.col("quantity").cast("int").alias("quantity"),
-        F.col("discount_code").cast("string").alias("discount_code"),
-        F.col("payment_method").cast("string").alias("payment_method"),
-        parse_event_time("transaction_date").alias("event_timestamp"),
-        as_timestamp(ingested_at).alias("ingested_at"),
-        *keep,
+    stamped = stamp_ingestion(bronze, ingested_at)
+    typed = cast_columns(stamped.select(*CLEAN_TYPES, "transaction_date", "ingested_at", *keep), CLEAN_TYPES)
+    cleaned = typed.withColumns(
+        {
+            "amount": clamp_non_negative("amount"),
+            "event_timestamp": parse_event_time("transaction_date"),
+        }
     )
+    return drop_raw(cleaned).select(*SILVER_COLUMNS, *keep)
 
 
 def survivor_order(first: list[Column] | None = None) -> list[Column]:
