@@ -1,4 +1,4 @@
-"""Streaming ingest gives the same table whether it runs once or is stopped and restarted."""
+"""Streaming: ingest gives the same table whether stopped and restarted or not; watermark dedup keeps one row per id."""
 
 import datetime as dt
 import os
@@ -62,3 +62,18 @@ def test_restart_gives_same_table(spark, scratch):
         ("b", 2.0, dt.datetime(2026, 1, 6, 12)),
         ("c", 0.0, dt.datetime(2026, 1, 7, 12)),
     ]
+
+
+def test_watermark_dedup_keeps_one_row_per_id(spark, scratch):
+    from tidemark.plans import streams
+
+    d = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    got = streams.streaming_dedup_watermark(spark, d)
+    events = spark.read.parquet(f"{d}/order_events.parquet")
+    ids = (
+        events.where("transaction_id IS NOT NULL")
+        .where("try_to_timestamp(transaction_date, 'yyyy-MM-dd HH:mm:ss') IS NOT NULL")
+        .select("transaction_id")
+        .distinct()
+    )
+    assert got.count() == got.select("transaction_id").distinct().count() == ids.count()
