@@ -17,7 +17,7 @@ from tidemark.operators.staging import stage_orders
 from tidemark.plans.audits import SURVIVOR_ORDER_SQL, _FOLDER, cleaned_sql
 from tidemark.plans.reports import DAILY_REVENUE_SQL
 from tidemark.plans.sql_parts import CENTS, REVENUE
-from tidemark.session import table
+from tidemark.session import checkpoint_dir, table
 from tidemark.sources import bronze as B
 
 # Load time of the daily run that refines bronze into silver.
@@ -58,8 +58,11 @@ def touched_days_report(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def daily_revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new load is computed once and checkpointed to the shared folder, as an appended
+    batch would be read back, so its day list and its rows do not each repeat the anti join."""
     silver = table(spark, data_dir, "silver_orders")
-    new_rows = CL.new_silver_rows(table(spark, data_dir, "order_events"), silver, RUN_AT)
+    checkpoint_dir(spark)
+    new_rows = CL.new_silver_rows(table(spark, data_dir, "order_events"), silver, RUN_AT).checkpoint()
     return touched_days_report(silver, new_rows)
 
 
