@@ -77,3 +77,30 @@ def test_watermark_dedup_keeps_one_row_per_id(spark, scratch):
         .distinct()
     )
     assert got.count() == got.select("transaction_id").distinct().count() == ids.count()
+
+
+def test_event_day_stream_matches_batch_result(spark, scratch):
+    # Made-up landing batches: a late row, a key repeated across batches, a null key,
+    # an unparsed time and a negative amount.
+    t = dt.datetime
+    batches = [
+        [("a", "C1", "p", 5.0, 1, "2026-01-10 10:00:00", None, "card", t(2026, 1, 10, 12), "f1"),
+         (None, "C2", "p", 2.5, 1, "2026-01-10 11:00:00", None, "card", t(2026, 1, 10, 12), "f1")],
+        [("b", "C3", "q", 2.0, 2, "2026-01-06 09:00:00", "X", "cash", t(2026, 1, 11, 12), "f2"),
+         ("a", "C1", "p", 1.0, 1, "2026-01-10 10:00:00", None, "card", t(2026, 1, 11, 12), "f2"),
+         ("c", "C4", "q", -3.0, None, "2026-01-11 08:00:00", None, None, t(2026, 1, 11, 12), "f2")],
+        [("d", "C5", "q", 7.0, 1, "2026-01-07 23:00:00", None, None, t(2026, 1, 12, 12), "f3"),
+         ("e", "C5", "q", 1.0, 1, "bad", None, None, t(2026, 1, 12, 12), "f3")],
+    ]
+    root = os.path.join(scratch, uuid.uuid4().hex[:8])
+    src = os.path.join(root, "landing")
+    for i, rows in enumerate(batches):
+        _file(spark, src, i, rows)
+    schema = spark.createDataFrame([], DDL).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    S.start_event_day_revenue(stream, os.path.join(root, "state"), os.path.join(root, "ckpt")).awaitTermination()
+    got = sorted(tuple(r) for r in S.event_day_revenue_result(spark, os.path.join(root, "state")).collect())
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(src)
+    want = sorted(tuple(r) for r in S.event_day_revenue(landed, 3).collect())
+    assert got == want
+    assert (dt.date(2026, 1, 6), 0, 0.0, 1) in got

@@ -5,11 +5,14 @@ Every stream keeps its progress in a checkpoint folder (under the session's shar
 micro-batch. Sinks are idempotent per batch id: a batch replayed after a crash
 writes the same rows again, never extra ones.
 
-``event_day_revenue`` is the result of a landing stream whose micro-batches are
-the landing times, with a lateness limit on event time. It is computed directly
-over the recorded landing batches: each batch's watermark is a running maximum
-over earlier batches, so the exact per-batch semantics cost a few window and
-join steps instead of one micro-batch per landing file.
+Event-day revenue with a lateness limit comes in two forms with one result.
+:func:`start_event_day_revenue` runs incrementally, one landing time per
+micro-batch, and keeps its watermark, counted keys and per-day partials as small
+per-batch state folders. Spark's built-in watermark drops late rows without
+counting them, hence ``foreachBatch``. :func:`event_day_revenue` computes the same
+result over recorded landing batches at once: each batch's watermark is a
+running maximum over earlier batches, a few window and join steps instead of one
+micro-batch per landing file.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.money import revenue_sum
+from tidemark.functions.money import cents, revenue_sum
 from tidemark.functions.times import parse_event_time
 from tidemark.operators import clean as CL
 from tidemark.sources import tables as TB
@@ -176,3 +179,75 @@ def event_day_revenue(events: DataFrame, delay_days: int = 3) -> DataFrame:
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
     )
 
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, ddl: str) -> DataFrame:
+    """Rows stored by batches before ``batch_id`` under ``path/batch=<id>`` (none yet: empty)."""
+    if not os.path.isdir(path) or not any(d.startswith("batch=") for d in os.listdir(path)):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(f"{ddl}, batch int").parquet(path).where(F.col("batch") < batch_id).drop("batch")
+
+
+def event_day_revenue_batch(batch: DataFrame, root: str, batch_id: int, delay_days: int = 3) -> None:
+    """One micro-batch of the lateness-limited event-day revenue.
+
+    State lives in three folders under ``root``, one sub-folder per batch id: the
+    batch's greatest event time (``marks``), the keys it counted (``seen``) and its
+    per-day partial result (``partials``). A batch reads only the state of earlier
+    batches and overwrites its own, so a batch replayed after a stop gives the same
+    state. The result is the per-day sum of the partials (:func:`event_day_revenue_result`).
+    """
+    spark = batch.sparkSession
+    rows = batch.select(
+        "transaction_id",
+        parse_event_time("transaction_date").alias("event_time"),
+        CL.clamp_non_negative(F.col("amount").cast("double")).alias("amount"),
+    ).where(F.col("event_time").isNotNull())
+    marks = _before(spark, os.path.join(root, "marks"), batch_id, "batch_max timestamp")
+    watermark = marks.agg(F.max("batch_max") - F.expr(f"INTERVAL {int(delay_days)} DAYS")).scalar()
+    flagged = rows.withColumn("late", F.coalesce(F.col("event_time") < watermark, F.lit(False)))
+    seen = _before(spark, os.path.join(root, "seen"), batch_id, "transaction_id string")
+    fresh = flagged.where(~F.col("late") & F.col("transaction_id").isNotNull()).join(
+        seen, "transaction_id", "left_anti"
+    )
+    first = CL.keep_first(
+        fresh, ["transaction_id"], [F.col("event_time").asc(), F.col("amount").asc_nulls_last()]
+    ).cache()
+    day = F.to_date("event_time").alias("event_date")
+    counted = first.groupBy(day).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(cents("amount")).alias("revenue_cents")
+    )
+    late = flagged.where("late").groupBy(day).agg(F.count(F.lit(1)).alias("late_rows"))
+    days = flagged.select(day).distinct()
+    partial = days.join(counted, "event_date", "left").join(late, "event_date", "left")
+    tag = f"batch={batch_id}"
+    partial.write.mode("overwrite").parquet(os.path.join(root, "partials", tag))
+    first.select("transaction_id").write.mode("overwrite").parquet(os.path.join(root, "seen", tag))
+    rows.agg(F.max("event_time").alias("batch_max")).write.mode("overwrite").parquet(
+        os.path.join(root, "marks", tag)
+    )
+    first.unpersist()
+
+
+def start_event_day_revenue(source: DataFrame, root: str, checkpoint: str, delay_days: int = 3) -> StreamingQuery:
+    """Run the lateness-limited event-day revenue over a landing stream (one landing time per micro-batch)."""
+    return (
+        source.writeStream.foreachBatch(
+            lambda df, batch_id: event_day_revenue_batch(df, root, batch_id, delay_days)
+        )
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def event_day_revenue_result(spark: SparkSession, root: str) -> DataFrame:
+    """The current result of :func:`start_event_day_revenue`: per event day, orders, revenue and late rows."""
+    p = spark.read.schema(
+        "event_date date, orders bigint, revenue_cents decimal(28,2), late_rows bigint, batch int"
+    ).parquet(os.path.join(root, "partials"))
+    return p.groupBy("event_date").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("double").alias("revenue"),
+        F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+    )
