@@ -59,3 +59,13 @@ def test_merge_adds_column_and_accepts_missing(spark, scratch):
     assert got.columns == ["transaction_id", "amount", "ingested_at", "channel"]
     assert sorted((r.transaction_id, r.amount, r.channel) for r in got.collect()) == [
         ("a", 1.0, None), ("b", 2.0, "x"), ("c", None, None)]
+
+
+def test_scale_conf_grows_with_input():
+    from tidemark.session import scale_conf
+
+    small = scale_conf(1 << 30, 8)
+    big = scale_conf(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
