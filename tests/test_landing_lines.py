@@ -172,14 +172,16 @@ def test_odd_lines_built_here(spark):
         ("f", 7, '{"transaction_id": "d", "amount": 1e999, "customer_id": 12, "channel": "web"}'),
         ("f", 8, '﻿{"transaction_id": "e\\u00e9", "amount": 2, "quantity": 3, "transaction_date": null}'),
         ("f", 9, '{"transaction_id": "g", "amount": 1.5, "quan'),
+        ("f", 10, '{"transaction_id": "h"} {"transaction_id": "i"}'),
     ]
     df = spark.createDataFrame(rows, "source_file string, line_no int, line string")
     got = {r.line_no: r.reason for r in L.quarantine(df).collect()}
     assert got == {1: "blank", 2: "malformed", 3: "missing_key", 4: "bad_type", 5: "bad_type",
-                   6: "bad_time", 7: "bad_type", 9: "malformed"}
+                   6: "bad_time", 7: "bad_type", 9: "malformed", 10: "malformed"}
     parsed = {r.line_no: r for r in L.parse_lines(df).collect()}
     assert 1 not in parsed
     assert math.isnan(parsed[4].amount)
     assert parsed[7].amount is None and parsed[7].customer_id == "12"
     assert parsed[8].transaction_id == "eé" and parsed[8].quantity == 3
     assert all(getattr(parsed[9], f) is None for f in FIELDS)
+    assert all(getattr(parsed[10], f) is None for f in FIELDS)
