@@ -284,14 +284,17 @@ def landing_gaps(events: DataFrame, threshold_seconds: int = 43200, error_second
 
 def late_revenue_restatement(events: DataFrame) -> DataFrame:
     """Per order day: survivor revenue, and the part whose key first landed after the next day's 00:30 run."""
-    from tidemark.operators.clean import clean_records, survivor_order
+    from tidemark.operators.clean import clean_records, deduplicate
 
+    # The first landing per key is a partial aggregation and the survivor a
+    # WindowGroupLimit, so a key with very many rows (the null key) never lands
+    # whole in one task; the two one-row-per-key sides are then joined.
     rows = clean_records(events, F.col("landed_at"))
-    w = Window.partitionBy("transaction_id")
+    first = rows.groupBy(F.col("transaction_id").alias("_k")).agg(F.min("ingested_at").alias("first_landed"))
+    picked = deduplicate(rows)
     survivors = (
-        rows.withColumn("first_landed", F.min("ingested_at").over(w))
-        .withColumn("_rank", F.row_number().over(w.orderBy(*survivor_order())))
-        .where(F.col("_rank") == 1)
+        picked.join(first, picked["transaction_id"].eqNullSafe(first["_k"]))
+        .drop("_k")
         .withColumn("order_date", F.to_date("event_timestamp"))
         .where(F.col("order_date").isNotNull())
     )
