@@ -246,3 +246,25 @@ def reconcile_reports(silver_stg: DataFrame, daily: DataFrame, products: DataFra
             .alias("status"),
         )
     )
+
+
+def load_audit(silver: DataFrame) -> DataFrame:
+    """One row per silver load (``ingested_at``): what it wrote, for load tracking.
+
+    Counts rows, distinct non-null keys, null keys, rows whose event time did not
+    parse and zero amounts (where negative or missing amounts were stored), plus
+    revenue and the span of event days. A single partially aggregated group-by, so
+    a large load costs one buffer per task.
+    """
+    from tidemark.functions.money import revenue_sum
+
+    return silver.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("transaction_id").alias("orders"),
+        F.count_if(F.col("transaction_id").isNull()).alias("null_keys"),
+        F.count_if(F.col("event_timestamp").isNull()).alias("unparsed_times"),
+        F.count_if(F.col("amount") == 0).alias("zero_amounts"),
+        revenue_sum("amount").alias("revenue"),
+        F.min(F.to_date("event_timestamp")).alias("first_event_day"),
+        F.max(F.to_date("event_timestamp")).alias("last_event_day"),
+    )

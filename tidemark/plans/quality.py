@@ -55,6 +55,10 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.reconcile_reports(stg, R.daily_revenue(stg), R.product_sales(stg))
 
 
+def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.load_audit(table(spark, data_dir, "silver_orders"))
+
+
 def silver_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_schema(spark, table(spark, data_dir, "silver_orders").schema)
 
@@ -146,3 +150,14 @@ SELECT COALESCE(e.column_name, a.column_name) AS column_name, e.expected_type, a
             WHEN a.actual_type = e.expected_type THEN 'ok' ELSE 'type_mismatch' END AS status
 FROM e FULL OUTER JOIN a ON lower(e.column_name) = lower(a.column_name)
 """
+
+SILVER_LOAD_AUDIT_SQL = f"""
+SELECT ingested_at, COUNT(*) AS rows, COUNT(DISTINCT transaction_id) AS orders,
+       COUNT(*) FILTER (WHERE transaction_id IS NULL) AS null_keys,
+       COUNT(*) FILTER (WHERE event_timestamp IS NULL) AS unparsed_times,
+       COUNT(*) FILTER (WHERE amount = 0) AS zero_amounts,
+       {REVENUE} AS revenue,
+       MIN(CAST(event_timestamp AS DATE)) AS first_event_day,
+       MAX(CAST(event_timestamp AS DATE)) AS last_event_day
+FROM silver_orders GROUP BY ingested_at
+"""

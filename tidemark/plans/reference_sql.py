@@ -43,6 +43,7 @@ ALL: dict[str, str] = {
     "silver_repeated_keys": quality.SILVER_REPEATED_KEYS_SQL,
     "report_reconciliation": quality.REPORT_RECONCILIATION_SQL,
     "silver_schema_validation": quality.SILVER_SCHEMA_VALIDATION_SQL,
+    "silver_load_audit": quality.SILVER_LOAD_AUDIT_SQL,
     "bronze_to_silver": refine.BRONZE_TO_SILVER_SQL,
     "silver_dedup_repair": refine.SILVER_DEDUP_REPAIR_SQL,
     "silver_upsert_latest": refine.SILVER_UPSERT_LATEST_SQL,

@@ -45,6 +45,7 @@ JOBS = {
     "silver_repeated_keys": quality.silver_repeated_keys,
     "report_reconciliation": quality.report_reconciliation,
     "silver_schema_validation": quality.silver_schema_validation,
+    "silver_load_audit": quality.silver_load_audit,
     "bronze_to_silver": refine.bronze_to_silver,
     "silver_dedup_repair": refine.silver_dedup_repair,
     "silver_upsert_latest": refine.silver_upsert_latest,
