@@ -69,3 +69,19 @@ def test_scale_conf_grows_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_load_partitions_expire_whole(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.clean import expire_load_partitions
+
+    loads = [dt.datetime(2026, 1, d, 0, 30) for d in (1, 2, 3, 4)]
+    rows = [(f"k{i}", float(i), t) for i, t in enumerate(loads)]
+    df = _rows(spark, rows).withColumn("load_date", F.to_date("ingested_at").cast("string"))
+    T.create_partitioned_table(df, "t_parts", os.path.join(scratch, "p"), ["load_date"])
+    dropped = expire_load_partitions(spark, "t_parts", "2026-02-02 12:00:00", 30)
+    assert dropped == ["2026-01-01", "2026-01-02"]
+    left = sorted(r.transaction_id for r in spark.table("t_parts").collect())
+    assert left == ["k2", "k3"]
+    assert expire_load_partitions(spark, "t_parts", "2026-02-02 12:00:00", 30) == []

@@ -177,3 +177,17 @@ def retain(df: DataFrame, time_col: str, as_of: dt.datetime | str, days: int = 3
     """Rows whose ``time_col`` is strictly after ``as_of - days``; rows at the limit expire."""
     limit = as_timestamp(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     return df.where(F.col(time_col) > limit)
+
+
+def expire_load_partitions(spark, table_name: str, as_of: dt.datetime | str, days: int = 30) -> list[str]:
+    """Expire a silver table partitioned by ``load_date`` (the UTC date of ``ingested_at``).
+
+    A load day expires once all of it is at least ``days`` old at ``as_of``, i.e. the
+    whole partition lies at or before ``as_of - days``; it is dropped as a
+    partition, without rewriting the rest of the table.
+    """
+    from tidemark.sources.tables import drop_partitions_through
+
+    limit = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    last_day = (limit - dt.timedelta(days=days) - dt.timedelta(days=1)).date().isoformat()
+    return drop_partitions_through(spark, table_name, "load_date", last_day)
