@@ -58,4 +58,7 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.session.timeZone": "UTC",
+        # DataFrames travel in Tungsten's binary format; Kryo shrinks what still goes
+        # through object serialization (broadcast hash relations, ML vectors).
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     }
