@@ -160,20 +160,53 @@ def repeat_order_intervals(stg: DataFrame) -> DataFrame:
     )
 
 
-def customer_sessions(stg: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions per customer: a gap of ``gap`` or more between consecutive orders starts a new one.
-
-    Built on Spark's ``session_window`` grouping, which merges each customer's
-    overlapping ``[t, t + gap)`` windows after sorting by time.
+def customer_sessions(stg: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per customer: a gap of ``gap_minutes`` or more between consecutive orders starts a new one.
+
+    Session starts are found in two levels so no task sorts one customer's whole
+    history. Within each (customer, hour) bucket a window gives each row's gap to
+    the previous row; one row per non-empty bucket then tells whether the bucket
+    opens with a new session and which start it inherits from earlier buckets.
+    Each row takes the latest start at or before it, and a partially aggregated
+    grouping on (customer, start) builds the sessions.
     """
-    return (
-        customer_rows(stg)
-        .groupBy("customer", F.session_window("transaction_timestamp", gap).alias("s"))
-        .agg(
-            F.min("transaction_timestamp").alias("session_start"),
-            F.max("transaction_timestamp").alias("last_order_at"),
-            F.count("order_id").alias("orders"),
-            revenue_sum("amount").alias("revenue"),
-        )
-        .select("customer", "session_start", "last_order_at", "orders", "revenue")
+    gap = gap_minutes * 60_000_000
+    rows = customer_rows(stg).select(
+        "customer",
+        F.col("transaction_timestamp").alias("t"),
+        F.date_trunc("hour", "transaction_timestamp").alias("b"),
+        "order_id",
+        "amount",
+    )
+    in_bucket = Window.partitionBy("customer", "b").orderBy("t")
+    gaps = rows.withColumn("gap", F.unix_micros("t") - F.unix_micros(F.lag("t").over(in_bucket)))
+    buckets = gaps.groupBy("customer", "b").agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.max(F.when(F.col("gap") >= gap, F.col("t"))).alias("inner_start"),
+    )
+    earlier = Window.partitionBy("customer").orderBy("b")
+    before = F.unix_micros(F.lag("last").over(earlier))
+    opens = F.coalesce(F.unix_micros("first") - before >= gap, F.lit(True))
+    linked = buckets.withColumn("opens", opens).withColumn(
+        "bucket_start", F.coalesce("inner_start", F.when(F.col("opens"), F.col("first")))
+    )
+    carried = linked.select(
+        "customer",
+        "b",
+        "opens",
+        F.max("bucket_start").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+    )
+    starts = gaps.join(carried, ["customer", "b"])
+    is_start = (F.col("gap") >= gap) | (F.col("gap").isNull() & F.col("opens"))
+    # The default range frame takes in rows with equal times, so ties share a start
+    # however a later sort orders them.
+    tagged = starts.withColumn(
+        "start", F.coalesce(F.max(F.when(is_start, F.col("t"))).over(in_bucket), F.col("carried"))
     )
+    return tagged.groupBy("customer", "start").agg(
+        F.min("t").alias("session_start"),
+        F.max("t").alias("last_order_at"),
+        F.count("order_id").alias("orders"),
+        revenue_sum("amount").alias("revenue"),
+    ).select("customer", "session_start", "last_order_at", "orders", "revenue")
