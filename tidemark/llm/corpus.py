@@ -70,3 +70,32 @@ def arrow_type(field: StructField) -> pa.DataType:
 def fold(id_col: str, n: int) -> F.Column:
     """The remainder of the CRC-32 of the id's text by ``n``: a stable split of the documents."""
     return F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")) % n
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: int = 0) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Join sorted batches so that no run of equal keys is cut.
+
+    Yields each batch with the bounds of its runs. ``key`` is a column of integers.
+    """
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        others = np.flatnonzero(keys != keys[-1])
+        last = int(others[-1]) + 1 if len(others) else 0
+        if last == 0 and kept and kept[-1].column(key)[-1].as_py() == keys[0]:
+            kept.append(batch)
+            continue
+        kept.append(batch.slice(0, last))
+        yield from bounded(kept, key)
+        kept = [batch.slice(last)]
+    yield from bounded(kept, key)
+
+
+def bounded(parts: list[pa.RecordBatch], key: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    parts = [p for p in parts if p.num_rows]
+    if parts:
+        whole = pa.concat_batches(parts)
+        keys = whole.column(key).to_numpy()
+        yield whole, np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
