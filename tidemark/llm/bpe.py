@@ -26,7 +26,7 @@ import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from tidemark.llm.corpus import map_texts
 from tidemark.session import table
@@ -163,8 +163,8 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def token_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: number of tokens, and SHA-256 digests of its ids and of the decoded text.
+def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
+    """Per document: number of tokens, SHA-256 digests of its ids and of the text decoded from them, and the ``token_ids``.
 
     ``vocabulary`` is a path that every executor can read.
     """
@@ -173,21 +173,25 @@ def token_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
         own = codec(vocabulary)
 
         def work(found: list[bytes]) -> list[list]:
-            sizes, ids_digests, text_digests = [], [], []
+            sizes, ids_digests, text_digests, all_ids = [], [], [], []
             for raw in found:
                 ids = own.encode(raw.decode("utf-8", "replace"))
                 sizes.append(len(ids))
                 ids_digests.append(hashlib.sha256(" ".join(map(own.decimal.__getitem__, ids)).encode()).hexdigest())
                 text_digests.append(hashlib.sha256(own.decode(ids)).hexdigest())
-            return [sizes, ids_digests, text_digests]
+                if with_ids:
+                    all_ids.append(np.array(ids, np.int32))
+            return [sizes, ids_digests, text_digests, *([all_ids] if with_ids else [])]
 
         return work
 
     fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    if with_ids:
+        fields.append(StructField("token_ids", ArrayType(IntegerType())))
     return map_texts(docs, id_col, text_col, fields, start)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with the word-level vocabulary in ``TOKENIZER_DIR``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_digests(table(spark, data_dir, "documents"), path)
+    return encode_documents(table(spark, data_dir, "documents"), path, with_ids=False)

@@ -15,7 +15,8 @@ share of good labels, or 0.5 without any.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -26,6 +27,8 @@ WIDTH, FILTERS, HIDDEN = 6, 16, 12
 #: Filter responses are first maximised over cells; a chunk is so many cells, and the next chunk starts STEP cells on.
 CELL, CHUNK, STEP = 64, 8, 6
 TILE = 1 << 17
+#: Texts with at least this score count as good.
+GOOD_SCORE = 0.7
 
 
 def padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +196,23 @@ def score_texts(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", t
     return map_texts(docs, id_col, text_col, [StructField("score", DoubleType())], start)
 
 
+def score_column(network: ByteNetwork, text_col: str = "text", texts_at_once: int = 256) -> Column:
+    """The same score as a column expression, for filters that keep a table's other columns."""
+
+    @F.pandas_udf(DoubleType())
+    def score(column: pd.Series) -> pd.Series:
+        network.prepare()
+        found = [(t or "").encode() for t in column]
+        return pd.Series(np.concatenate([network.score(found[a : a + texts_at_once]) for a in range(0, len(found), texts_at_once)] or [[]]).astype(float))
+
+    return score(F.col(text_col))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids is held out of training."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = fold("doc_id", 4) == 2
     network = train(docs, labels.where(~held_out))
     return score_texts(docs, network).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
