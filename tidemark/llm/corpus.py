@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -67,6 +67,12 @@ def arrow_type(field: StructField) -> pa.DataType:
     return to_arrow_type(field.dataType)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under the shared folder and no longer reads, in whatever store it lies."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def fold(id_col: str, n: int) -> F.Column:
     """The remainder of the CRC-32 of the id's text by ``n``: a stable split of the documents."""
     return F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")) % n

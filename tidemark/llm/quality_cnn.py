@@ -32,10 +32,14 @@ GOOD_SCORE = 0.7
 
 
 def padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each padded with zero bytes to whole cells, and each text's number of cells."""
-    cells = np.array([max(1, -(-len(t) // CELL)) for t in texts])
-    data = b"".join(t.ljust(c * CELL, b"\0") for t, c in zip(texts, cells, strict=True))
-    return np.frombuffer(data + b"\0" * (WIDTH - 1), np.uint8), cells
+    """All texts in one array, each padded with zero bytes to whole cells, and each text's number of cells.
+
+    A text also begins with as many zero bytes as a filter reaches on, so no filter sees two texts.
+    """
+    cells = np.array([-(-(len(t) + WIDTH - 1) // CELL) for t in texts])
+    lead = b"\0" * (WIDTH - 1)
+    data = b"".join((lead + t).ljust(c * CELL, b"\0") for t, c in zip(texts, cells, strict=True))
+    return np.frombuffer(data + lead, np.uint8), cells
 
 
 def chunk_bounds(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
