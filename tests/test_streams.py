@@ -70,13 +70,12 @@ def test_watermark_dedup_keeps_one_row_per_id(spark, scratch):
     d = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     got = streams.streaming_dedup_watermark(spark, d)
     events = spark.read.parquet(f"{d}/order_events.parquet")
-    ids = (
-        events.where("transaction_id IS NOT NULL")
-        .where("try_to_timestamp(transaction_date, 'yyyy-MM-dd HH:mm:ss') IS NOT NULL")
-        .select("transaction_id")
-        .distinct()
-    )
-    assert got.count() == got.select("transaction_id").distinct().count() == ids.count()
+    known = "transaction_id IS NOT NULL AND try_to_timestamp(transaction_date, 'yyyy-MM-dd HH:mm:ss') IS NOT NULL"
+    ids = events.where(known).select("transaction_id").distinct()
+    first = got.where("transaction_id IS NOT NULL AND event_time IS NOT NULL")
+    assert first.count() == first.select("transaction_id").distinct().count() == ids.count()
+    # Rows that cannot be told apart or aged all stay.
+    assert got.count() - first.count() == events.count() - events.where(known).count() > 0
 
 
 def test_event_day_stream_matches_batch_result(spark, scratch):
@@ -104,3 +103,25 @@ def test_event_day_stream_matches_batch_result(spark, scratch):
     want = sorted(tuple(r) for r in S.event_day_revenue(landed, 3).collect())
     assert got == want
     assert (dt.date(2026, 1, 6), 0, 0.0, 1) in got
+
+
+def test_table_of_many_files_streams_like_one(spark, sf_small, scratch):
+    from tidemark.plans import streams
+
+    for name in ("order_events", "silver_orders"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(5).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (streams.streaming_bronze_ingest, streams.streaming_hourly_revenue_sliding):
+        assert rows(job(spark, scratch)) == rows(job(spark, sf_small)) != []
+    events = spark.read.parquet(f"{sf_small}/order_events.parquet")
+    kept = streams.streaming_dedup_watermark(spark, scratch)
+    assert kept.where("transaction_id is null").count() == events.where("transaction_id is null").count() > 0
+
+
+def test_state_folders_in_uri_form(spark, scratch):
+    # Made-up batches: the order of the first batch comes again in the second.
+    row = ("a", "C1", "p", 5.0, 1, "2026-01-05 10:00:00", None, "card", dt.datetime(2026, 1, 5, 12), "f1")
+    batch = spark.createDataFrame([row], DDL)
+    for k in range(2):
+        S.event_day_revenue_batch(batch, f"file://{scratch}/state", k)
+    assert [r.orders for r in S.event_day_revenue_result(spark, f"file://{scratch}/state").collect()] == [1]

@@ -22,15 +22,16 @@ from tidemark.sources import tables as TB
 from tidemark.streaming import jobs as S
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``data_dir`` read as a file stream, with the table's own schema."""
-    schema = table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """One Parquet table of ``data_dir``, of one file or many, read as a file stream with the table's own schema.
+
+    A micro-batch takes all files that are there unless ``files_per_trigger`` bounds it. The path is
+    written as a pattern, because a file stream takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(table(spark, data_dir, name).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(os.path.join(data_dir, f"{name}.parque[t]"))
 
 
 def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,7 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(root, "checkpoint"),
     )
     q.awaitTermination()
+    TB.register_partitioned(spark, f"{target}_rejected", os.path.join(root, "quarantine"))
     return TB.read_source(spark, target)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.money import cents, revenue_sum
 from tidemark.functions.times import parse_event_time
 from tidemark.operators import clean as CL
+from tidemark.session import path_exists
 from tidemark.sources import tables as TB
 
 
@@ -98,19 +99,19 @@ def start_complete_snapshot(result: DataFrame, root: str, checkpoint: str, name:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The result stored by the newest batch of :func:`start_complete_snapshot`."""
-    batches = [int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("batch=")]
-    return spark.read.parquet(os.path.join(root, f"batch={max(batches)}"))
+    stored = spark.read.parquet(root)
+    return stored.where(F.col("batch") == stored.agg(F.max("batch")).scalar()).drop("batch")
 
 
 def dedup_within_watermark(events_stream: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Drop repeated transaction ids, keeping state per id only while it is within ``delay`` of the watermark."""
-    return (
-        events_stream.where(F.col("transaction_id").isNotNull())
-        .withColumn("event_time", parse_event_time("transaction_date"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-    )
+    """Drop repeated transaction ids, keeping state per id only while it is within ``delay`` of the watermark.
+
+    Rows without an id or a readable event time cannot be told apart or aged, so all of them are kept.
+    """
+    rows = events_stream.withColumn("event_time", parse_event_time("transaction_date"))
+    known = F.col("transaction_id").isNotNull() & F.col("event_time").isNotNull()
+    first = rows.where(known).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["transaction_id"])
+    return first.unionByName(rows.where(~known))
 
 
 def start_append(result: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
@@ -183,7 +184,7 @@ def event_day_revenue(events: DataFrame, delay_days: int = 3) -> DataFrame:
 
 def _before(spark: SparkSession, path: str, batch_id: int, ddl: str) -> DataFrame:
     """Rows stored by batches before ``batch_id`` under ``path/batch=<id>`` (none yet: empty)."""
-    if not os.path.isdir(path) or not any(d.startswith("batch=") for d in os.listdir(path)):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     return spark.read.schema(f"{ddl}, batch int").parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
@@ -244,7 +245,7 @@ def start_event_day_revenue(source: DataFrame, root: str, checkpoint: str, delay
 def event_day_revenue_result(spark: SparkSession, root: str) -> DataFrame:
     """The current result of :func:`start_event_day_revenue`: per event day, orders, revenue and late rows."""
     p = spark.read.schema(
-        "event_date date, orders bigint, revenue_cents decimal(28,2), late_rows bigint, batch int"
+        "event_date date, orders bigint, revenue_cents decimal(38,2), late_rows bigint, batch int"
     ).parquet(os.path.join(root, "partials"))
     return p.groupBy("event_date").agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
