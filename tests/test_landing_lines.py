@@ -185,3 +185,27 @@ def test_odd_lines_built_here(spark):
     assert parsed[8].transaction_id == "eé" and parsed[8].quantity == 3
     assert all(getattr(parsed[9], f) is None for f in FIELDS)
     assert all(getattr(parsed[10], f) is None for f in FIELDS)
+
+
+def test_words_like_numbers_in_quoted_text(spark):
+    # Made-up lines: NaN inside text values is text; wrong types read as null.
+    from tidemark.operators import lines as L
+
+    texts = [
+        '{"transaction_id": "a", "customer_id": "x: NaN, y"}', '{"transaction_id": "b", "amount": NaN, "more": [NaN, "NaN"]}',
+        '{"transaction_id": "c", "amount": "NaN", "customer_id": {"k": 1}, "product_id": true, "discount_code": 7}',
+    ]
+    df = spark.createDataFrame([("bronze/year=2026/month=01/day=05/f.json", k, t) for k, t in enumerate(texts)], "source_file string, line_no int, line string")
+    a, b, c = L.parse_lines(df).orderBy("line_no").collect()
+    assert (a.transaction_id, a.customer_id) == ("a", "x: NaN, y")
+    assert b.transaction_id == "b" and b.amount != b.amount
+    assert (c.transaction_id, c.amount, c.customer_id, c.product_id, c.discount_code) == ("c", None, None, None, "7")
+    assert {r.line_no: r.reason for r in L.quarantine(df).collect()}.keys() == {1, 2}
+    assert {r.field for r in L.field_inventory(df).collect()} >= {"more", "customer_id"}
+
+
+def test_large_amounts_are_summed(spark):
+    from tidemark.functions.money import revenue_sum
+
+    df = spark.createDataFrame([(1e17,), (0.25,), (float("inf"),), (None,)], "amount double")
+    assert df.select(revenue_sum("amount")).first()[0] == 1e17

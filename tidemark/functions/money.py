@@ -1,6 +1,6 @@
 """Money and value-cleaning column expressions.
 
-Revenue is summed in cents as ``decimal(18,2)`` rather than as raw doubles: each
+Revenue is summed in cents as ``decimal(28,2)`` rather than as raw doubles: each
 amount is rounded half-up to two places first and NaN is skipped, so sums are
 exact, repeatable and independent of partitioning and summation order.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,10 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """Amount rounded half-up to cents as ``decimal(18,2)``; NaN and null give null."""
+    """Amount rounded half-up to cents as ``decimal(28,2)``; null, NaN and infinite amounts give null."""
     a = _col(amount)
     return F.when(a.isNull() | F.isnan(a), F.lit(None)).otherwise(
-        F.round(a.try_cast("decimal(38,10)"), 2).cast(MONEY)
+        F.coalesce(F.round(a.try_cast("decimal(38,10)"), 2), a.try_cast("decimal(38,2)")).try_cast(MONEY)
     )
 
 
