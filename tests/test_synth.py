@@ -21,17 +21,17 @@ def test_catalog_shaped_like_products(spark, sf_small):
     assert real[1] <= got[2] <= got[3] <= real[2]
     real_cats = {r.category for r in products.select("category").distinct().collect()}
     assert {r.category for r in cat.select("category").distinct().collect()} <= real_cats
+    words = {w for r in products.select("product_name").collect() for w in r.product_name.split()}
     for r in cat.limit(50).collect():
-        parts = r.product_name.split(" ")
-        assert parts[0] in SY.NAME_PREFIXES and parts[-1] in SY.NAME_SUFFIXES
-        assert " ".join(parts[1:-1]) == r.category
+        first, last = r.product_name.split(f" {r.category} ", 1)
+        assert {first, last} <= words
         assert r.base_price == round(r.base_price, 2)
 
 
 def test_same_tables_on_any_partitioning(spark, sf_small):
     products = spark.read.parquet(f"{sf_small}/products.parquet")
-    a = SY.synth_orders(SY.synth_catalog(products, synth.SYNTH_AT), synth.SYNTH_AT)
-    b = SY.synth_orders(SY.synth_catalog(products.repartition(7), synth.SYNTH_AT).repartition(3), synth.SYNTH_AT)
+    a = SY.synth_orders(SY.synth_catalog(products, synth.SYNTH_AT), synth.SYNTH_AT, ["card", "cash"], ["X", None])
+    b = SY.synth_orders(SY.synth_catalog(products.repartition(7), synth.SYNTH_AT).repartition(3), synth.SYNTH_AT, ["card", "cash"], ["X", None])
     assert _rows(a) == _rows(b)
 
 

@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import uuid7
 from tidemark.operators.clean import as_timestamp
 
-# Parts of a stand-in product name: one prefix, the category, one suffix.
-NAME_PREFIXES = ["Ultra", "Smart", "Eco", "Premium", "Pro", "Neo"]
-NAME_SUFFIXES = ["X", "Hub", "Line", "Max", "Plus", "Wave"]
-# Payment methods of stand-in orders.
-PAYMENT_METHODS = ["Credit Card", "E-Wallet", "Bank Transfer", "COD"]
-# Discount codes of stand-in orders; None (no code) twice, so two orders in five carry none.
-DISCOUNT_CODES = ["SUMMER26", "DE_FRESHER", "ICEBERG_SUPER", None, None]
-
 _SPAN = float(2**48)
 
 
@@ -48,6 +40,7 @@ def pick(values: list, seed: int, field: str, key: Column) -> Column:
 def synth_catalog(products: DataFrame, at: dt.datetime | str, seed: int = 42) -> DataFrame:
     """One stand-in product per row of ``products``: new UUIDv7 id, composed name, a real category, a price.
 
+    A name is put together from the last and first word of the real product's name around the new category.
     Categories are drawn from the distinct categories of ``products`` and prices
     uniformly between its smallest and largest ``base_price``, rounded to cents.
     """
@@ -61,25 +54,29 @@ def synth_catalog(products: DataFrame, at: dt.datetime | str, seed: int = 42) ->
     rows = products.select(
         uuid7(F.unix_millis(as_timestamp(at)), F.concat(F.lit("product:"), key), seed).alias("product_id"),
         (draw(seed, "category", key) % n_cats + 1).cast("int").alias("_cat"),
-        pick(NAME_PREFIXES, seed, "prefix", key).alias("_prefix"),
-        pick(NAME_SUFFIXES, seed, "suffix", key).alias("_suffix"),
+        F.split(F.trim("product_name"), r"\s+").alias("_words"),
         F.round(lo + (hi - lo) * uniform(seed, "price", key), 2).alias("base_price"),
     )
     return rows.join(ranked, "_cat").select(
         "product_id",
-        F.concat_ws(" ", "_prefix", "category", "_suffix").alias("product_name"),
+        F.concat_ws(" ", F.element_at("_words", -1), "category", F.element_at("_words", 1)).alias("product_name"),
         "category",
         "base_price",
     )
 
 
 def synth_orders(
-    catalog: DataFrame, at: dt.datetime | str, seed: int = 42, max_per_product: int = 4
+    catalog: DataFrame,
+    at: dt.datetime | str,
+    payment_methods: list[str],
+    discount_codes: list[str | None],
+    seed: int = 42,
+    max_per_product: int = 4,
 ) -> DataFrame:
     """Stand-in orders over ``catalog``: 0 to ``max_per_product`` per product, all sharing time ``at``.
 
     Each order has a full UUIDv7 transaction id after ``TXN-``, a customer
-    ``CUST-10000`` to ``CUST-99999``, quantity 1 to 5, and amount = list price ×
+    ``CUST-10000`` to ``CUST-99999``, one of the given payment methods and discount codes, quantity 1 to 5, and amount = list price ×
     quantity rounded to cents, computed in decimal.
     """
     at_ts = as_timestamp(at)
@@ -100,6 +97,6 @@ def synth_orders(
         F.round(price * qty, 2).cast("double").alias("amount"),
         qty.alias("quantity"),
         F.date_format(at_ts, "yyyy-MM-dd HH:mm:ss").alias("transaction_date"),
-        pick(DISCOUNT_CODES, seed, "discount", key).alias("discount_code"),
-        pick(PAYMENT_METHODS, seed, "payment", key).alias("payment_method"),
+        pick(discount_codes, seed, "discount", key).alias("discount_code"),
+        pick(payment_methods, seed, "payment", key).alias("payment_method"),
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.text import discount_code_label, payment_method_label
 from tidemark.operators import synth as SY
 from tidemark.session import scratch_path, table
 from tidemark.sources import bronze as B
@@ -19,8 +21,16 @@ def synth_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return SY.synth_catalog(table(spark, data_dir, "products"), SYNTH_AT, SEED)
 
 
+def usual_labels(events: DataFrame, label: Column, most: int = 5) -> list[str]:
+    """The most frequent values of a label column, for stand-in orders to draw from."""
+    counts = events.select(label.alias("label")).where("label is not null").groupBy("label").count()
+    return [r.label for r in counts.orderBy(F.desc("count"), "label").limit(most).collect()]
+
+
 def synth_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SY.synth_orders(synth_catalog(spark, data_dir), SYNTH_AT, SEED)
+    events = table(spark, data_dir, "order_events")
+    methods, codes = usual_labels(events, payment_method_label("payment_method")), usual_labels(events, discount_code_label("discount_code"))
+    return SY.synth_orders(synth_catalog(spark, data_dir), SYNTH_AT, methods or [None], [*codes, None, None], SEED)
 
 
 def mock_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
