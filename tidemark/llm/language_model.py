@@ -149,8 +149,8 @@ def train_spelling(words: DataFrame) -> np.ndarray:
                 cells, n = np.unique(letter_cells(batch.column(0).to_pylist())[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
-    found = words.where("c > 0").select("word").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    return spelling_model(found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+    found = words.where("c > 0").select("word").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return spelling_model(found["cell"].to_numpy(), found["n"].to_numpy())
 
 
 def log_mixture(seated: np.ndarray, log_rest: np.ndarray, customers: np.ndarray | float) -> np.ndarray:
@@ -216,20 +216,20 @@ def word_scores(words: DataFrame, sweeps: int = 6, burn_in: int = 2, strength: f
     return seat(np.array([found.get(r, 0.0) for r in range(ROOMS)]), found.get(ROOMS, 0.0), False), n
 
 
-def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 300_000) -> DataFrame:
+def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000) -> DataFrame:
     """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds."""
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learned.cast(BooleanType()).alias("learned"))
     words = word_counts(rows, "text", "learned").checkpoint()
     scored, n = word_scores(words)
     scored = scored.checkpoint()
-    known = scored.orderBy(F.desc("total"), "key").limit(frequent_words).toPandas()
-    places = {bytes(w): k for k, w in enumerate(known["key"])}
+    known = scored.orderBy(F.desc("total"), "key").limit(frequent_words).select("key", "known", "base", "score").toArrow()
+    places = {w: k for k, w in enumerate(known["key"].to_pylist())}
     texts_in = np.ones(ROOMS)
     for r, c in words.where(F.col("word") == F.lit(END)).select(F.explode(F.arrays_zip("rooms", "cs")).alias("p")).select("p.*").collect():
         texts_in[r] += c
     leading = np.log10(texts_in / texts_in.sum())
-    values = np.vstack([known[["known", "base", "score"]].to_numpy(float), np.zeros((1, 3))])
+    values = np.vstack([np.column_stack([known[k].to_numpy().astype(float) for k in ("known", "base", "score")]), np.zeros((1, 3))])
     lookup = docs.sparkSession.sparkContext.broadcast((places, values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tidemark.llm.corpus import slices, texts
+from tidemark.llm.corpus import remove_scratch, slices, texts
 from tidemark.llm.suffix_array import common_prefixes, suffix_array
 from tidemark.session import scratch_path, table
 
@@ -171,6 +171,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     found.join(common, "anchor").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
+    remove_scratch(spark, f"{path}/all")
 
     kinds = shared.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at", "size")).alias("place"))
     kinds.write.parquet(f"{path}/kinds")

@@ -38,9 +38,9 @@ def expired_files(events: DataFrame, as_of: dt.datetime | str, days: int = 30) -
 
     limit = as_timestamp(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     return (
-        events.groupBy("source_file")
+        events.where(F.col("landed_at") <= limit)  # one value per file, so the filter reaches the scan
+        .groupBy("source_file")
         .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col("landed_at") <= limit)
     )
 
 

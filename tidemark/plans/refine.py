@@ -1,12 +1,14 @@
 """Refinement jobs: bronze to silver, repairs, merges, snapshots and retention over the order tables.
 
-Each job returns the rows it would write; the writing itself (append, overwrite,
-partition replace) lives in :mod:`tidemark.sources.tables` and
+Repairs and merges store their result as a table; the other jobs return the rows they
+would write. The writing itself (append, overwrite, partition replace) lives in :mod:`tidemark.sources.tables` and
 :mod:`tidemark.plans.pipeline`. DuckDB SQL that restates each job follows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tidemark.operators.staging import stage_orders
 from tidemark.plans.audits import SURVIVOR_ORDER_SQL, _FOLDER, cleaned_sql
 from tidemark.plans.reports import DAILY_REVENUE_SQL
 from tidemark.plans.sql_parts import CENTS, REVENUE
-from tidemark.session import checkpoint_dir, table
+from tidemark.session import checkpoint_dir, scratch_path, table
 from tidemark.sources import bronze as B
+from tidemark.sources import tables as TB
 
 # Load time of the daily run that refines bronze into silver.
 RUN_AT = "2026-05-15 00:30:00"
@@ -32,28 +35,35 @@ FILE_EXPIRY_AS_OF = "2026-04-15 00:00:00"
 REPROCESS_START, REPROCESS_END = "2026-03-01", "2026-03-07"
 
 
+def publish(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as this run's table ``<label>_<id>`` and return the stored rows."""
+    return TB.publish_table(df, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(df.sparkSession, label))
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.new_silver_rows(table(spark, data_dir, "order_events"), table(spark, data_dir, "silver_orders"), RUN_AT)
 
 
 def silver_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.repair_duplicates(table(spark, data_dir, "silver_orders"))
+    """The repaired table replaces the stored one in one switch."""
+    return publish(CL.repair_duplicates(table(spark, data_dir, "silver_orders")), "silver_repaired")
 
 
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.upsert_latest(table(spark, data_dir, "silver_orders"), table(spark, data_dir, "order_events"))
+    """Updated and new orders become visible together, in one switch of the stored table."""
+    return publish(CL.upsert_latest(table(spark, data_dir, "silver_orders"), table(spark, data_dir, "order_events")), "silver_merged")
 
 
 def touched_days_report(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Daily revenue over ``silver`` plus ``new_rows``, for the days the new rows touch only.
 
-    The touched days are at most the calendar span of one load, so the day list is
-    broadcast into a null-safe semi join that filters silver before aggregating.
+    The touched days are at most the calendar span of one load, so Spark can
+    broadcast the day list into the null-safe semi join that filters silver before aggregating.
     """
     days = new_rows.select(F.to_date("event_timestamp").alias("_d")).distinct()
     cols = ["transaction_id", "customer_id", "product_id", "amount", "quantity", "event_timestamp"]
     both = silver.select(*cols).unionByName(new_rows.select(*cols))
-    hit = both.join(F.broadcast(days), F.to_date(both["event_timestamp"]).eqNullSafe(days["_d"]), "left_semi")
+    hit = both.join(days, F.to_date(both["event_timestamp"]).eqNullSafe(days["_d"]), "left_semi")
     return R.daily_revenue(stage_orders(hit))
 
 
