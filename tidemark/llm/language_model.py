@@ -216,6 +216,18 @@ def word_scores(words: DataFrame, sweeps: int = 6, burn_in: int = 2, strength: f
     return seat(np.array([found.get(r, 0.0) for r in range(ROOMS)]), found.get(ROOMS, 0.0), False), n
 
 
+def frequent_from(scored: DataFrame, most: int) -> float:
+    """The total from which on at most ``most`` rows are, found from counts in narrow classes of totals instead of a sort."""
+    classes = F.floor(F.log2("total") * 8).alias("k")
+    left = float("inf")
+    for k, n in sorted(scored.groupBy(classes).agg(F.count(F.lit(1))).collect(), reverse=True):
+        most -= n
+        if most < 0:
+            break
+        left = 2.0 ** (k / 8) * (1 - 1e-9)
+    return left
+
+
 def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000) -> DataFrame:
     """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds."""
     checkpoint_dir(docs.sparkSession)
@@ -223,7 +235,7 @@ def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id",
     words = word_counts(rows, "text", "learned").checkpoint()
     scored, n = word_scores(words)
     scored = scored.checkpoint()
-    known = scored.orderBy(F.desc("total"), "key").limit(frequent_words).select("key", "known", "base", "score").toArrow()
+    known = scored.where(F.col("total") >= frequent_from(scored, frequent_words)).select("key", "known", "base", "score").toArrow()
     places = {w: k for k, w in enumerate(known["key"].to_pylist())}
     texts_in = np.ones(ROOMS)
     for r, c in words.where(F.col("word") == F.lit(END)).select(F.explode(F.arrays_zip("rooms", "cs")).alias("p")).select("p.*").collect():
