@@ -205,7 +205,7 @@ def compare(rows: DataFrame, similarity: float) -> DataFrame:
 
 
 def join_similar(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, recall: float = 0.9999, bucket_rows: int = 256
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, recall: float = 0.9999, bucket_rows: int = 1024
 ) -> DataFrame:
     """Every row's ``class_id`` (smallest id among the texts linked to it, directly or through others) and ``n_links``,
     the number of other rows whose similarity to it is at least ``similarity``."""
