@@ -48,7 +48,7 @@ def byte_symbols() -> list[str]:
 class Codec:
     """Encoder and decoder over one vocabulary file."""
 
-    def __init__(self, path: str, cached_words: int = 600_000, cached_chunks: int = 200_000):
+    def __init__(self, path: str, cached_words: int = 300_000, cached_chunks: int = 100_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab: dict[str, int] = spec["model"]["vocab"]
@@ -74,7 +74,7 @@ class Codec:
         self.offsets = np.cumsum([0, *map(len, pieces)])
         self.blob = np.frombuffer(b"".join(pieces), np.uint8)
         self.decimal = [str(i) for i in range(len(pieces))]
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.word_ids = lru_cache(cached_words)(self._word_ids)
         self.chunk_ids = lru_cache(cached_chunks)(self._chunk_ids)
 
