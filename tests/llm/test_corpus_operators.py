@@ -113,7 +113,7 @@ def test_network_learns_and_reads_whole_texts():
 
 def test_classifier_without_labels(docs, spark):
     network = quality_cnn.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
-    assert {r.score for r in quality_cnn.score_texts(docs, network).collect()} == {0.5}
+    assert {r.own for r in docs.select(quality_cnn.score_column(network).alias("own")).collect()} == {0.5}
 
 
 def test_url_rules(spark):

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +79,13 @@ def cut_lines(text: str | None, ranges: list[dict]) -> tuple[str | None, int, in
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", result: str = "lines") -> DataFrame:
     """``docs`` with one more column, a struct of the cut ``text``, ``n_lines``, ``n_removed`` and ``n_pieces``."""
 
-    @F.pandas_udf("text string, n_lines long, n_removed long, n_pieces long")
-    def cut(text: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        rows = [cut_lines(t, () if r is None else r) for t, r in zip(text, ranges, strict=True)]
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed", "n_pieces"])
+    fields = ["text", "n_lines", "n_removed", "n_pieces"]
+
+    @F.arrow_udf("text string, n_lines long, n_removed long, n_pieces long")
+    def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
+        rows = (cut_lines(t.as_py(), r.as_py() or ()) for t, r in zip(text, ranges, strict=True))
+        kinds = pa.struct(list(zip(fields, [pa.string(), pa.int64(), pa.int64(), pa.int64()], strict=True)))
+        return pa.array([dict(zip(fields, row, strict=True)) for row in rows], kinds)
 
     later = repeated_windows(docs, id_col, text_col).select(F.col("id").alias("__id"), F.col("ranges").alias("__ranges"))
     joined = docs.join(later, docs[id_col].eqNullSafe(later["__id"]), "left")

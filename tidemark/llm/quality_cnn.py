@@ -15,12 +15,12 @@ share of good labels, or 0.5 without any.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import DoubleType
 
-from tidemark.llm.corpus import fold, map_texts
+from tidemark.llm.corpus import fold, slices, texts
 from tidemark.session import table
 
 WIDTH, FILTERS, HIDDEN = 6, 16, 12
@@ -152,11 +152,12 @@ class ByteNetwork:
         return self
 
 
-def training_pieces(text: bytes, pieces: int, size: int) -> bytes:
+def training_pieces(text: Column, pieces: int, size: int) -> Column:
     """A long text as evenly spaced pieces over its whole length, so one training text stays bounded."""
-    if len(text) <= pieces * size:
-        return text
-    return b"".join(text[a : a + size] for a in np.linspace(0, len(text) - size, pieces).astype(int))
+    data = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
+    room = F.octet_length(data) - size
+    cut = [F.substring(data, F.floor(room * k / (pieces - 1)).cast("int") + 1, F.lit(size)) for k in range(pieces)]
+    return F.when(room <= (pieces - 1) * size, data).otherwise(F.concat(*cut))
 
 
 def train(
@@ -177,10 +178,9 @@ def train(
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(rows_per_label)
         drawn = part if drawn is None else drawn.unionByName(part)
-    cut = F.udf(lambda t: training_pieces(bytes(t), pieces, piece_bytes), "binary")
     rows = (
         docs.join(drawn, id_col)
-        .select(id_col, "label", cut(F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")).alias("part"))
+        .select(id_col, "label", training_pieces(F.col(text_col), pieces, piece_bytes).alias("part"))
         .orderBy(id_col, "part")
         .collect()
     )
@@ -190,24 +190,14 @@ def train(
     return ByteNetwork().fit(parts + [p[-n:] for p, n in zip(parts, sizes, strict=True)], np.tile(y, 2), epochs)
 
 
-def score_texts(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``score`` of every whole text: the probability of good quality."""
+def score_column(network: ByteNetwork, text_col: str = "text") -> Column:
+    """The score of every whole text: the probability of good quality."""
 
-    def start():
+    @F.arrow_udf(DoubleType())
+    def score(column: pa.Array) -> pa.Array:
         network.prepare()
-        return lambda found: [network.score(found).astype(float)]
-
-    return map_texts(docs, id_col, text_col, [StructField("score", DoubleType())], start)
-
-
-def score_column(network: ByteNetwork, text_col: str = "text", texts_at_once: int = 256) -> Column:
-    """The same score as a column expression, for filters that keep a table's other columns."""
-
-    @F.pandas_udf(DoubleType())
-    def score(column: pd.Series) -> pd.Series:
-        network.prepare()
-        found = [(t or "").encode() for t in column]
-        return pd.Series(np.concatenate([network.score(found[a : a + texts_at_once]) for a in range(0, len(found), texts_at_once)] or [[]]).astype(float))
+        parts = slices([pa.RecordBatch.from_arrays([column], ["text"])], text=0)
+        return pa.array(np.concatenate([[], *(network.score(texts(p.column(0))) for p in parts)]), pa.float64())
 
     return score(F.col(text_col))
 
@@ -217,6 +207,5 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = fold("doc_id", 4) == 2
     network = train(docs, labels.where(~held_out))
-    return score_texts(docs, network).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_column(network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
