@@ -15,6 +15,7 @@ their own ids. Null and empty texts have no tokens.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import os
@@ -48,7 +49,7 @@ def byte_symbols() -> list[str]:
 class Codec:
     """Encoder and decoder over one vocabulary file."""
 
-    def __init__(self, path: str, cached_words: int = 300_000, cached_chunks: int = 100_000):
+    def __init__(self, path: str, cached_words: int = 100_000, cached_chunks: int = 50_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab: dict[str, int] = spec["model"]["vocab"]
@@ -74,9 +75,19 @@ class Codec:
         self.offsets = np.cumsum([0, *map(len, pieces)])
         self.blob = np.frombuffer(b"".join(pieces), np.uint8)
         self.decimal = [str(i) for i in range(len(pieces))]
+        self.cached = cached_words, cached_chunks
+        self._add_caches()
+
+    def _add_caches(self) -> None:
         self.compatible = lru_cache(1 << 17)(self._compatible)
-        self.word_ids = lru_cache(cached_words)(self._word_ids)
-        self.chunk_ids = lru_cache(cached_chunks)(self._chunk_ids)
+        self.word_ids = lru_cache(self.cached[0])(self._word_ids)
+        self.chunk_ids = lru_cache(self.cached[1])(self._chunk_ids)
+
+    def with_own_caches(self) -> Codec:
+        """A codec over the same tables whose caches are new, so that they go when it does."""
+        other = copy.copy(self)
+        other._add_caches()
+        return other
 
     @staticmethod
     def _marked(token: str) -> str:
@@ -105,7 +116,7 @@ class Codec:
                 right_used, right = b, self.parts[right][0]
 
     def _word_ids(self, piece: str) -> tuple[int, ...]:
-        text = "".join(map(self.symbols.__getitem__, piece.encode("utf-8")))
+        text = piece if piece.isascii() and piece.isalnum() else "".join(map(self.symbols.__getitem__, piece.encode("utf-8")))
         text = text[:-1] + chr(ord(text[-1]) + END_SHIFT)
         if (whole := self.ids.get(text)) is not None and whole in self.parts:
             return (whole,)
@@ -159,7 +170,7 @@ class Codec:
 
 @lru_cache(1)
 def codec(path: str) -> Codec:
-    """One codec a Python worker, whose caches serve all of the worker's tasks."""
+    """One set of tables a Python worker, for all of the worker's tasks."""
     return Codec(path)
 
 
@@ -170,7 +181,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     """
 
     def start():
-        own = codec(vocabulary)
+        own = codec(vocabulary).with_own_caches()
 
         def work(found: list[bytes]) -> list[list]:
             sizes, ids_digests, text_digests, all_ids = [], [], [], []
