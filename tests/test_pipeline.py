@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from tidemark.operators import clean as CL
+from tidemark.operators import quality as Q
 from tidemark.plans import pipeline as P
 from tidemark.sources import bronze as B
 from tidemark.sources import tables as TB
@@ -66,6 +67,14 @@ def test_failed_gate_keeps_previous_gold(spark, sf_small, scratch):
     assert _rows(spark.table(gold["daily_revenue"])) == first
 
 
+def test_unfit_columns_fail_the_load(spark):
+    layout = spark.createDataFrame([], CL.SILVER_DDL).schema
+    Q.require_schema(spark, layout)
+    changed = spark.createDataFrame([], CL.SILVER_DDL).drop("amount").selectExpr("*", "1 AS extra").schema
+    with pytest.raises(ValueError, match=r"amount \(missing\), extra \(unexpected\)"):
+        Q.require_schema(spark, changed)
+
+
 def test_refine_from_landing_root(spark, sf_small, scratch):
     events = spark.read.parquet(f"{sf_small}/order_events.parquet")
     root = os.path.join(scratch, "bronze")

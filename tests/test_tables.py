@@ -67,7 +67,8 @@ def test_scale_conf_grows_with_input():
     small = scale_conf(1 << 30, 8)
     big = scale_conf(100 << 40, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 51_200
+    assert int(scale_conf(100 << 40, 8000, shuffled_bytes=1 << 40)["spark.sql.shuffle.partitions"]) == 16_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

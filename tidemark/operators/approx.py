@@ -64,17 +64,19 @@ def approx_daily_customers(stg: DataFrame, rsd: float = 0.01, exact_below: int =
     )
 
 
-def approx_amount_quantiles(stg: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90, p99 of order amount per category (rank error about 1/``accuracy``)."""
+def approx_amount_quantiles(stg: DataFrame, products: DataFrame, k: int = 1600) -> DataFrame:
+    """Approximate p50, p90, p99 of order amount per category, each an amount of the category.
+
+    KLL sketches of size ``k`` (rank error about 0.2 % at 1600) are built per category and day
+    and then merged, so no task merges the sketches of all of a large category's input.
+    """
     from tidemark.operators.rollups import with_category
 
     rows = with_category(stg, products).where(F.col("amount").isNotNull() & ~F.isnan("amount"))
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (
-        rows.groupBy("category")
-        .agg(F.count("amount").alias("n"), q.alias("q"))
-        .select("category", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
-    )
+    days = rows.groupBy("category", "order_date").agg(F.count("amount").alias("n"), F.kll_sketch_agg_double("amount", k).alias("sketch"))
+    merged = days.groupBy("category").agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return merged.select("category", "n", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))
 
 
 def unit_price_outliers(silver: DataFrame, low: float = 0.5, high: float = 1.5, min_rows: int = 5) -> DataFrame:

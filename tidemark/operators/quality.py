@@ -225,6 +225,13 @@ def validate_schema(
     )
 
 
+def require_schema(spark: SparkSession, schema: T.StructType, expected: list[tuple[str, str]] = SILVER_LAYOUT) -> None:
+    """Raise ``ValueError``, naming the columns, unless every column is ``ok``."""
+    wrong = validate_schema(spark, schema, expected).where("status != 'ok'").collect()
+    if wrong:
+        raise ValueError("columns do not fit: " + ", ".join(f"{r.column_name} ({r.status})" for r in wrong))
+
+
 def reconcile_reports(silver_stg: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
     """Silver revenue against the sums of the daily and product reports; pass when equal to the cent."""
     total = silver_stg.agg(F.sum(cents("amount")).alias("s"))

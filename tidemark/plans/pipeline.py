@@ -52,25 +52,30 @@ def run_daily(
 ) -> DataFrame:
     """Refine bronze into silver, rebuild and gate both reports, publish gold only on a pass.
 
-    Returns the gate report. Gold tables are replaced only when no rule has status
-    ``error``; otherwise they keep their previous content. One run time ``at``
-    stamps the load and judges freshness.
+    New rows whose columns differ from silver's layout fail the load before anything is
+    stored. Each report is computed once, into a version folder of its own; the checks read
+    that version, and the gold tables switch to it only when no rule has status ``error``
+    and the reports' revenue equals silver's. Otherwise they keep their previous content,
+    and the rejected version stays in its folder. Returns the gate report. One run time
+    ``at`` stamps the load and judges freshness.
     """
     new_rows = CL.new_silver_rows(bronze, silver(), at)
+    Q.require_schema(spark, new_rows.schema)
     TB.append_rows(new_rows, silver_table)
     updated = silver()
     stg = publish_view(stage_orders(updated), "stg_orders")
-    reports = {
-        "daily_revenue": R.daily_revenue(stg),
-        "top_products": R.top_products(stg, k=20, by="total_revenue"),
-        "silver_orders": updated,
+    folders = {
+        "daily_revenue": TB.write_version(R.daily_revenue(stg), f"{gold_root}/daily_revenue"),
+        "top_products": TB.write_version(R.top_products(stg, k=20, by="total_revenue"), f"{gold_root}/top_products"),
     }
-    report = Q.run_checks(reports, Q.REPORT_RULES, at)
+    written = {key: spark.read.parquet(folder) for key, folder in folders.items()}
+    report = Q.run_checks({**written, "silver_orders": updated}, Q.REPORT_RULES, at)
     rows = report.collect()
-    if not any(r["status"] == "error" for r in rows):
-        for key in ("daily_revenue", "top_products"):
-            TB.publish_table(reports[key], gold_names[key], f"{gold_root}/{key}")
-    return report
+    totals = Q.reconcile_reports(stg, written["daily_revenue"], R.product_sales(stg))
+    if not any(r["status"] == "error" for r in [*rows, *totals.collect()]):
+        for key, folder in folders.items():
+            TB.switch_table(spark, gold_names[key], folder)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def has_rows(df: DataFrame) -> bool:

@@ -46,21 +46,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
-def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_conf(input_bytes: int, total_cores: int, shuffled_bytes: int | None = None) -> dict[str, str]:
     """Session settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
 
-    Shuffle partitions start at about ``target_partition_bytes`` of input each (at
-    least two per core); AQE then coalesces small ones, splits skewed ones and
-    turns joins with a small runtime side into broadcasts, within a size limit.
+    Shuffle partitions start at about 512 MB of shuffled data each, at least two per core.
+    Column pruning and partial aggregation leave about a quarter of the input to shuffle,
+    unless ``shuffled_bytes`` says otherwise. AQE then coalesces small partitions, splits
+    skewed ones and turns joins with a small runtime side into broadcasts, within a size limit.
     """
-    shuffle = max(2 * total_cores, math.ceil(input_bytes / target_partition_bytes))
+    shuffle = max(2 * total_cores, math.ceil((input_bytes / 4 if shuffled_bytes is None else shuffled_bytes) / (512 << 20)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.session.timeZone": "UTC",
