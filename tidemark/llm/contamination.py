@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.llm.corpus import arrow_type, slices, texts
+from tidemark.llm.corpus import arrow_type, slices, text_batches, texts
 from tidemark.session import scratch_path, table
 
 #: Word bytes as they are, A-Z lower-cased, everything else a space.
@@ -73,7 +73,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 [v if isinstance(v, pa.Array) else pa.array(v, arrow_type(f)) for v, f in zip(values, schema, strict=True)], names=schema.names
             )
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return text_batches(docs.select(id_col, text_col)).mapInArrow(run, schema)
 
 
 def first_positions(sizes: np.ndarray) -> np.ndarray:

@@ -17,6 +17,16 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 SLICE_BYTES = 4 << 20
 
 
+#: Spark hands texts to Python in batches of about this many bytes, whatever the number of rows.
+BATCH_BYTES = 8 << 20
+
+
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, after bounding the session's Arrow batches by bytes: ten thousand long texts would fill an executor."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut each batch into slices whose texts (column number ``text``) hold about ``limit`` bytes; one text is never cut."""
     for batch in batches:
@@ -58,7 +68,7 @@ def map_texts(
                 names=schema.names,
             )
 
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return text_batches(df.select(id_col, text_col)).mapInArrow(run, schema)
 
 
 def arrow_type(field: StructField) -> pa.DataType:

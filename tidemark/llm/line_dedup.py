@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from tidemark.llm.corpus import slices, texts
+from tidemark.llm.corpus import slices, text_batches, texts
 from tidemark.session import checkpoint_dir, table
 
 WINDOW = 3
@@ -49,7 +49,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 [pa.array(digests, pa.binary()), ids, pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], names=schema.names
             )
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return text_batches(docs.select(id_col, text_col)).mapInArrow(run, schema)
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

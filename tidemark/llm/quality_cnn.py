@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tidemark.llm.corpus import fold, slices, texts
+from tidemark.llm.corpus import fold, slices, text_batches, texts
 from tidemark.session import table
 
 WIDTH, FILTERS, HIDDEN = 6, 16, 12
@@ -179,7 +179,7 @@ def train(
         part = known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(rows_per_label)
         drawn = part if drawn is None else drawn.unionByName(part)
     rows = (
-        docs.join(drawn, id_col)
+        text_batches(docs).join(drawn, id_col)
         .select(id_col, "label", training_pieces(F.col(text_col), pieces, piece_bytes).alias("part"))
         .orderBy(id_col, "part")
         .collect()

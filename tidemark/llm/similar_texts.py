@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tidemark.llm.corpus import LOWER, slices, texts, whole_groups, with_id
+from tidemark.llm.corpus import LOWER, slices, text_batches, texts, whole_groups, with_id
 from tidemark.operators.graph import connected_components
 from tidemark.session import checkpoint_dir, table
 
@@ -77,7 +77,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFram
                 minima.append(sampled(shingles(own), seeds).tobytes() if own else None)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.binary()), pa.array(minima, pa.binary())], names=schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return text_batches(docs.select(id_col, text_col)).mapInArrow(run, schema)
 
 
 def bucket_paths(classes: DataFrame, runs: int) -> DataFrame:
