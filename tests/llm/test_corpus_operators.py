@@ -248,3 +248,31 @@ def test_language_model(docs, corpus, empty):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held(r.doc_id), len(own), sum(w in counts for w in own), n)
         assert r.base_score == pytest.approx(base) and -1e6 < r.score < 0
     assert language_model.score_documents(empty, language_model.fold("doc_id", 5) != 1).count() == 0
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(3)
+    names = [f"w{k}" for k in range(30)]
+    rows = []
+    for i in range(200):
+        start = rng.randrange(30)
+        rows.append((i, " ".join(names[(start + k) % 30] for k in range(30))))
+    ordered, mixed = " ".join(names), " ".join(rng.sample(names, 30))
+    docs = spark.createDataFrame([*rows, (1000, ordered), (1001, mixed)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, language_model.F.col("doc_id") < 1000, frequent_words=40).collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 30
+
+
+def test_customers_sit_one_by_one():
+    sizes, weights = np.array([1, 0, 400, 37, 2]), np.array([2.0, 1.0, 3.0, 0.5, 0.0])
+    rng, plain = np.random.default_rng(4), random.Random(4)
+
+    def tables(c, a):
+        t = min(c, 1)
+        for seated in range(1, c):
+            t += plain.random() * (a + seated - 0.6 * t) < a
+        return t
+
+    found = np.mean([language_model.sample_tables(sizes, weights, 0.6, rng) for _ in range(2000)], axis=0)
+    assert found == pytest.approx(np.mean([[tables(c, a) for c, a in zip(sizes.tolist(), weights, strict=True)] for _ in range(2000)], axis=0), rel=0.03)

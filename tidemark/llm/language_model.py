@@ -1,81 +1,82 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The model is a tree of Chinese restaurants. A text's tokens sit in the restaurant of its
-leading (most frequent) word, one of 64 by hash, which tells languages and styles apart. The
-restaurants' tables are customers of one word restaurant that they share. Its tables send
-customers to a spelling model, where each letter sits in the restaurant of the three letters
-before it, whose tables are customers of the restaurant of the last two letters, and so on to
-a uniform guess. A word that was never seen thus still has the probability of its spelling.
-A text's score includes the probability of its leading word's restaurant. Seatings are sampled by Gibbs sweeps, and predictive
-probabilities are averaged over the samples (Teh, "A Hierarchical Bayesian Language Model
-based on Pitman-Yor Processes", ACL 2006).
-
-Word counts are a Spark aggregation over all training texts and grow with them. The spelling
+The model is a tree of Chinese restaurants. Each word sits in the restaurant of the word
+before it, so there are as many of these as there are different words. Their tables are
+customers of one restaurant that all words share. Its tables send customers to a spelling
+model, where each letter sits in the restaurant of the three letters before it, whose tables
+are customers of the restaurant of the last two letters, and so on to a uniform guess. A word
+that was never seen thus still has the probability of its spelling. Customers take their
+seats one after the other, and predictive probabilities are averaged over several seatings
+(Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes", ACL 2006).
+
+Pair counts are a Spark aggregation over all training texts and grow with them. The spelling
 model has a fixed largest size: context letters are folded to 32 kinds, which keeps a-z
-apart. Scoring looks up the most frequent words inside the tasks and joins all others.
+apart. Scoring looks up the most frequent pairs inside the tasks and joins all others. Words
+and pairs are known by 64-bit digests; among a billion pairs, two share one with a chance of 3 %.
 
-Tokens are runs of bytes other than ASCII white space, A-Z lower-cased, then one end token.
-A null or empty text is just the end token. Repeated rows are scored alike, and counted each.
+Tokens are runs of bytes other than ASCII white space, A-Z lower-cased, then one end token,
+which is also what the first word of a text has before it. A null or empty text is just the
+end token. Repeated rows are scored alike, and counted each.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tidemark.llm.corpus import LOWER, fold, slices, texts
-from tidemark.session import checkpoint_dir, table
+from tidemark.llm.corpus import LOWER, fold, remove_scratch, slices, text_batches, texts
+from tidemark.session import scratch_path, table
 
 #: Ends a text as a token, and a word in the spelling model; no word holds this byte.
 END = b"\n"
 KINDS, CONTEXT = 32, 3
-ROOMS = 64
+PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Customers are seated in blocks of at most about this many.
+SEATS = 1 << 20
 
 
 def tokens(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), END]
 
 
-def room(own: list[bytes]) -> int:
-    """The restaurant of a text: a hash of its most frequent word, the last in byte order among equals."""
-    counts = Counter(own[:-1])
-    return zlib.crc32(max(zip(counts.values(), counts.keys(), strict=True))[1]) % ROOMS if counts else 0
+def word_ids(own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the tokens of texts that follow each other, and of the token before each."""
+    known = {w: xxhash.xxh3_64_intdigest(w) for w in {*own, END}}
+    ids = np.fromiter(map(known.__getitem__, own), np.uint64, len(own))
+    return ids, np.append(np.uint64(known[END]), ids[:-1])
 
 
-def word_counts(docs: DataFrame, text_col: str, learned: str, held_words: int = 300_000) -> DataFrame:
-    """Per ``word`` and restaurant ``room``: its tokens in learned texts (``c``) and in all texts (``total``), as one row a word."""
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts.view(np.uint64) * PAIR + words.view(np.uint64)).view(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[bool, int], Counter] = {}
 
-        def out() -> Iterator[pa.RecordBatch]:
-            for (kind, r), own in counts.items():
-                n = pa.array(own.values(), pa.int64())
-                values = [pa.array(own.keys(), pa.binary()), pa.array([r] * len(own), pa.int32()), n if kind else pa.array([0] * len(own), pa.int64()), n]
-                yield pa.RecordBatch.from_arrays(values, names=["word", "room", "c", "total"])
-            counts.clear()
+def token_counts(docs: DataFrame, text_col: str, learned: str) -> DataFrame:
+    """Tokens in learned texts (``c``) and in all texts (``total``) of every pair of ``context`` and ``word``, and, with its
+    ``spelling``, of every word."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            for kind, text in zip(part.column(0).to_pylist(), texts(part.column(1)), strict=True):
-                own = tokens(text)
-                counts.setdefault((bool(kind), room(own)), Counter()).update(own)
-            if sum(map(len, counts.values())) > held_words:
-                yield from out()
-        yield from out()
-
-    found = docs.select(learned, text_col).mapInArrow(run, "word binary, room int, c long, total long")
-    # Dealt by word alone, the sums of a word's rooms meet without a second exchange.
-    summed = found.repartition("word").groupBy("word", "room").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
-    return summed.groupBy("word").agg(
-        F.sum("c").alias("c"), F.collect_list("room").alias("rooms"), F.collect_list("c").alias("cs"), F.collect_list("total").alias("totals")
-    )
+            found = [tokens(text) for text in texts(part.column(1))]
+            kinds = np.repeat([bool(x) for x in part.column(0).to_pylist()], [*map(len, found)])
+            own = [*chain.from_iterable(found)]
+            ids, before = word_ids(own)
+            for keys, paired in ((pair_keys(before, ids), True), (ids, False)):
+                _, at, group = np.unique(keys, return_index=True, return_inverse=True)
+                context = before[at].view(np.int64) if paired else np.zeros(len(at), np.int64)
+                spelling = pa.nulls(len(at), pa.binary()) if paired else pa.array([own[k] for k in at], pa.binary())
+                counts = np.bincount(group, kinds).astype(np.int64), np.bincount(group)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (context, ids[at].view(np.int64))), spelling, *map(pa.array, counts)], names=names)
+
+    names = ["context", "word", "spelling", "c", "total"]
+    found = text_batches(docs.select(learned, text_col)).mapInArrow(run, "context long, word long, spelling binary, c long, total long")
+    return found.groupBy("context", "word", "spelling").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
 
 
 def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,17 +95,26 @@ def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that ``customers`` of one dish take. ``opening`` is the weight of a new table; the first customer always opens one.
 
-    Customers sit down one by one at first, then in groups of a growing size, each with the chance of the group's start.
+    Customers sit down one after the other. Whether one opens a table depends on how many tables those before it opened, so
+    a block of customers is decided again until nothing changes; each pass settles at least one more customer for good.
     """
     tables, order = np.minimum(customers, 1).astype(np.int64), np.argsort(-customers, kind="stable")
-    sizes, seated, group = customers[order], 1, 1
+    sizes, seated = customers[order], 1
     while (n := int(np.searchsorted(-sizes, -seated, "left"))) > 0:
-        i = order[:n]
-        chance = opening[i] / np.maximum(opening[i] + seated - discount * tables[i], 1e-12)
-        tables[i] += rng.binomial(np.minimum(group, sizes[:n] - seated), np.clip(chance, 0, 1))
-        seated += group
-        group = max(1, seated // 6)
-    return np.minimum(tables, np.maximum(customers, 0))
+        width = int(min(max(SEATS // n, 1), seated, sizes[0] - seated))
+        for i in np.split(order[:n], range(SEATS, n, SEATS)):
+            place = seated + np.arange(width)
+            drawn, weight, sits = rng.random((len(i), width)), opening[i, None], place < customers[i, None]
+            opens = np.zeros(drawn.shape, bool)
+            while True:
+                before = tables[i, None] + np.cumsum(opens, 1) - opens
+                now = (drawn * (weight + place - discount * before) < weight) & sits
+                if (now == opens).all():
+                    break
+                opens = now
+            tables[i] += opens.sum(1)
+        seated += width
+    return tables
 
 
 def kneser_discount(counts: np.ndarray) -> float:
@@ -149,7 +159,7 @@ def train_spelling(words: DataFrame) -> np.ndarray:
                 cells, n = np.unique(letter_cells(batch.column(0).to_pylist())[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
-    found = words.where("c > 0").select("word").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = words.where("c > 0").select("spelling").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     return spelling_model(found["cell"].to_numpy(), found["n"].to_numpy())
 
 
@@ -159,61 +169,77 @@ def log_mixture(seated: np.ndarray, log_rest: np.ndarray, customers: np.ndarray
         return np.logaddexp(np.log(np.maximum(seated, 0)), log_rest * np.log(10)) / np.log(10) - np.log10(customers)
 
 
-def word_scores(words: DataFrame, sweeps: int = 6, burn_in: int = 2, strength: float = 1.0) -> tuple[DataFrame, int]:
-    """For every restaurant and word that occur together, as ``key`` (room byte and word): ``known``, ``base`` (add-half log10
-    probability) and ``score`` (the model's); and the number of learned tokens."""
-    spark = words.sparkSession
+def average_score(c: np.ndarray, log_opening: np.ndarray, discount: float, customers: np.ndarray | float, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of dishes with ``c`` customers each, averaged over seatings, and the tables of the last seating."""
+    rng, opening, t = np.random.default_rng([len(c), int(c.sum()) % 2**32]), 10**log_opening, np.minimum(c, 1)
+    total, several = np.full(len(c), -np.inf), np.flatnonzero(c > 1)
+    for _ in range(sweeps):
+        t[several] = sample_tables(c[several], opening[several], discount, rng)
+        total = np.logaddexp(total, log_mixture(c - discount * t, log_opening, customers) * np.log(10))
+    return (total - np.log(sweeps)) / np.log(10), t
+
+
+def pair_scores(counts: DataFrame, path: str, sweeps: int = 4, rounds: int = 2, strength: float = 1.0) -> tuple[DataFrame, int]:
+    """For every pair of words, as ``key``: ``total``, whether the second word is ``known``, its ``base`` (add-half log10
+    probability) and the pair's ``score`` (the model's); and the number of learned tokens.
+
+    Each round seats the shared restaurant, then those of the contexts, whose tables are the next round's shared customers.
+    """
+    spark = counts.sparkSession
+    words, pairs = counts.where("spelling is not null").drop("context"), counts.where("spelling is null").drop("spelling")
     n, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    pairs = words.select(F.explode(F.arrays_zip("rooms", "cs")).alias("p")).select("p.rooms", F.col("p.cs").alias("c")).where("c > 0")
-    by_room = pairs.groupBy("rooms").agg(F.sum("c"), F.count(F.lit(1)), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).collect()
-    customers, tables, once, twice = (np.zeros(ROOMS) for _ in range(4))
-    for r, *row in by_room:
-        customers[r], tables[r], once[r], twice[r] = row
-    shared = words.where("c > 0").select(F.size(F.filter("cs", lambda c: c > 0)).alias("k")).agg(F.count_if(F.col("k") == 1), F.count_if(F.col("k") == 2)).first()
+    once_twice = lambda df, c: df.agg(F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2)).first()
     portion = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
-    discount, root_discount = portion(once.sum(), twice.sum()), portion(*shared)
+    discount = portion(*once_twice(pairs, "c"))
     letters = spark.sparkContext.broadcast(train_spelling(words))
 
-    def seat(tables: np.ndarray, root_tables: float, totals_only: bool):
+    def seat_shared(customers: int, tables: int, root_discount: float):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(ROOMS + 1)
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                own, c = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                rooms, cs = (batch.column(k).flatten().to_numpy() for k in (2, 3))
-                sizes = np.diff(batch.column(2).offsets.to_numpy())
-                word, firsts = np.repeat(np.arange(len(own)), sizes), np.cumsum(sizes) - sizes
-                cells, lengths = letter_cells(own)
-                spelled = np.add.reduceat(letters.value[cells], np.cumsum(lengths) - lengths).astype(float)
-                rng = np.random.default_rng([len(own), int(c.sum()) % 2**32])
-                t, new, new_root = np.minimum(cs, 1), np.log10(strength + discount * tables[rooms]), np.log10(strength + root_discount * root_tables)
-                total = np.full(len(cs), -np.inf)
-                for sweep in range(sweeps):
-                    at_root = np.add.reduceat(t, firsts)
-                    t0 = sample_tables(at_root, 10 ** (new_root + spelled), root_discount, rng)
-                    root = log_mixture(at_root - root_discount * t0, new_root + spelled, strength + tables.sum())[word]
-                    t = sample_tables(cs, 10 ** (new + root), discount, rng)
-                    if sweep >= burn_in:
-                        own_score = log_mixture(cs - discount * t, new + root, strength + customers[rooms])
-                        total = np.logaddexp(total, own_score * np.log(10))
-                sums[:-1] += np.bincount(rooms, t, ROOMS)
-                sums[-1] += t0.sum()
-                if not totals_only:
-                    base = np.log10((c + 0.5) / (n + 0.5 * (types + 1)))[word]
-                    mean = (total - np.log(sweeps - burn_in)) / np.log(10)
-                    keys = pa.array([bytes([r]) + own[k] for r, k in zip(rooms.tolist(), word.tolist(), strict=True)], pa.binary())
-                    yield pa.RecordBatch.from_arrays([keys, batch.column(4).flatten(), *map(pa.array, ((c > 0)[word], base, mean))], names=names)
-            if totals_only:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(ROOMS + 1)), pa.array(sums)], names=["room", "tables"])
-
-        names = ["key", "total", "known", "base", "score"]
-        schema = "room long, tables double" if totals_only else "key binary, total long, known boolean, base double, score double"
-        return words.select("word", "c", "rooms", "cs", "totals").mapInArrow(run, schema)
-
-    # One round of seating gives the tables of each restaurant, which the scoring round takes as its start.
-    found = dict(seat(tables, float(types), True).groupBy("room").agg(F.sum("tables")).collect())
-    return seat(np.array([found.get(r, 0.0) for r in range(ROOMS)]), found.get(ROOMS, 0.0), False), n
+                if batch.num_rows:
+                    c, at_root = (batch.column(k).to_numpy() for k in (2, 3))
+                    cells, lengths = letter_cells(batch.column(1).to_pylist())
+                    spelled = np.add.reduceat(letters.value[cells], np.cumsum(lengths) - lengths).astype(float)
+                    opening = np.log10(strength + root_discount * tables) + spelled
+                    shared, t = average_score(at_root, opening, root_discount, strength + customers, sweeps)
+                    base = np.log10((c + 0.5) / (n + 0.5 * (types + 1)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (c > 0, base, shared, t))], names=["word", "known", "base", "shared", "t"])
+
+        return run
+
+    def seat_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                context, word, c, total, base, shared, customers, tables = (batch.column(k).to_numpy() for k in (0, 1, 2, 3, 5, 6, 7, 8))
+                score, t = average_score(c, np.log10(strength + discount * tables) + shared, discount, strength + customers, sweeps)
+                values = [pa.array(pair_keys(context, word)), *batch.columns[:4], batch.column(4), *(pa.array(x.astype(np.float32)) for x in (base, score)), pa.array(t)]
+                yield pa.RecordBatch.from_arrays(values, names=["key", "context", "word", "c", "total", "known", "base", "score", "t"])
+
+    schema = "key long, context long, word long, c long, total long, known boolean, base float, score float, t long"
+    firsts = pairs.where("c > 0").select("context", "word", "c", F.lit(1).cast("long").alias("t"))
+    seated, root_tables = firsts, types
+    for k in range(rounds):
+        last = k == rounds - 1
+        by_word = seated.groupBy("word").agg(F.sum("t").alias("customers"))
+        words.join(by_word, "word", "left").select("word", "spelling", "c", F.coalesce("customers", F.lit(0)).alias("customers")).write.parquet(f"{path}/words{k}")
+        own = spark.read.parquet(f"{path}/words{k}")
+        customers = own.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
+        run = seat_shared(customers, root_tables, portion(*once_twice(own, "customers")))
+        own.mapInArrow(run, "word long, known boolean, base double, shared double, t long").write.parquet(f"{path}/shared{k}")
+        shared = spark.read.parquet(f"{path}/shared{k}")
+        root_tables = shared.agg(F.coalesce(F.sum("t"), F.lit(0))).first()[0]
+        by_context = seated.groupBy("context").agg(F.sum("c").alias("customers"), F.sum("t").alias("tables"))
+        # A single customer has one table in any case, so only the last round, which gives the scores, looks at all pairs.
+        rows = (pairs if last else pairs.where("c > 1")).join(shared.drop("t"), "word").join(by_context, "context", "left")
+        rows = rows.select("context", "word", "c", "total", "known", "base", "shared", *(F.coalesce(x, F.lit(0)).alias(x) for x in ("customers", "tables")))
+        found = rows.mapInArrow(seat_contexts, schema)
+        if last:
+            found.select("key", "total", "known", "base", "score").write.parquet(f"{path}/scores")
+        else:
+            more = found.where("t > 1").select("context", "word", F.lit(0).cast("long").alias("c"), (F.col("t") - 1).alias("t"))
+            more.write.parquet(f"{path}/tables{k}")
+            seated = firsts.unionByName(spark.read.parquet(f"{path}/tables{k}"))
+    return spark.read.parquet(f"{path}/scores"), n
 
 
 def frequent_from(scored: DataFrame, most: int) -> float:
@@ -228,46 +254,44 @@ def frequent_from(scored: DataFrame, most: int) -> float:
     return left
 
 
-def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000) -> DataFrame:
-    """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds."""
-    checkpoint_dir(docs.sparkSession)
+def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1_000_000) -> DataFrame:
+    """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds.
+
+    At most ``frequent_words`` words, each counted once for every word before it, are looked up inside the tasks.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "language-model")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learned.cast(BooleanType()).alias("learned"))
-    words = word_counts(rows, "text", "learned").checkpoint()
-    scored, n = word_scores(words)
-    scored = scored.checkpoint()
-    known = scored.where(F.col("total") >= frequent_from(scored, frequent_words)).select("key", "known", "base", "score").toArrow()
-    places = {w: k for k, w in enumerate(known["key"].to_pylist())}
-    texts_in = np.ones(ROOMS)
-    for r, c in words.where(F.col("word") == F.lit(END)).select(F.explode(F.arrays_zip("rooms", "cs")).alias("p")).select("p.*").collect():
-        texts_in[r] += c
-    leading = np.log10(texts_in / texts_in.sum())
-    values = np.vstack([np.column_stack([known[k].to_numpy().astype(float) for k in ("known", "base", "score")]), np.zeros((1, 3))])
-    lookup = docs.sparkSession.sparkContext.broadcast((places, values))
+    token_counts(rows, "text", "learned").write.parquet(f"{path}/counts")
+    scored, n = pair_scores(spark.read.parquet(f"{path}/counts"), path)
+    remove_scratch(spark, f"{path}/counts")
+    least = frequent_from(scored, frequent_words)
+    known = scored.where(F.col("total") >= least).select("key", "known", "base", "score").toArrow().sort_by("key")
+    values = np.column_stack([known[k].to_numpy().astype(np.float32) for k in ("known", "base", "score")])
+    lookup = spark.sparkContext.broadcast((np.append(known["key"].to_numpy(), np.iinfo(np.int64).max), np.vstack([values, np.zeros((1, 3), np.float32)])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values = lookup.value
-        rest = len(values) - 1
         for part in slices(batches):
-            sizes, sums, rare = [], [], []
-            for text in texts(part.column(1)):
-                own = tokens(text)
-                r = room(own)
-                own = [*map(bytes([r]).__add__, own)]
-                at = np.fromiter((places.get(w, rest) for w in own), np.int64, len(own))
-                sizes.append(len(own))
-                sums.append(values[at].sum(0) + [0, 0, leading[r]])
-                rare.append([own[k] for k in np.flatnonzero(at == rest)])
-            known, base, score = np.array(sums).T
+            found = [tokens(text) for text in texts(part.column(1))]
+            sizes = np.array([*map(len, found)])
+            ids, before = word_ids([*chain.from_iterable(found)])
+            keys, firsts = pair_keys(before, ids), np.cumsum(sizes) - sizes
+            at = np.searchsorted(places, keys)
+            rare = places[at] != keys
+            at[rare] = len(places) - 1
+            sums = np.add.reduceat(values[at].astype(float), firsts)
+            ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), firsts))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(2), pa.array(sizes, pa.int64()), *map(pa.array, (known, base, score)), pa.array(rare, pa.list_(pa.binary()))],
+                [part.column(0), part.column(2), *map(pa.array, (sizes, *sums.T.copy())), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
                 names=["id", "learned", "n_tokens", "known", "base", "score", "rare"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    first = rows.mapInArrow(run, f"id {kind}, learned boolean, n_tokens long, known double, base double, score double, rare array<binary>")
-    first = first.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    first = rows.mapInArrow(run, f"id {kind}, learned boolean, n_tokens long, known double, base double, score double, rare array<long>")
+    first.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+    first = spark.read.parquet(f"{path}/texts")
     rest = (
-        first.select("row", F.explode("rare").alias("key")).join(scored, "key").groupBy("row")
+        first.select("row", F.explode("rare").alias("key")).join(scored.where(F.col("total") < least), "key").groupBy("row")
         .agg(F.count_if("known").alias("known2"), F.sum("base").alias("base2"), F.sum("score").alias("score2"))
     )
     both = lambda c: F.col(c) + F.coalesce(f"{c}2", F.lit(0))
