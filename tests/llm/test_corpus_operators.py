@@ -198,14 +198,20 @@ def test_similar_texts_equal_brute_force(docs, corpus, empty):
 def test_repeated_lines(docs, corpus, empty):
     first, gone = {}, {}
     for i, t in sorted((r for r in corpus if r[0] is not None), key=lambda r: r[0]):
-        lines = (t or "").split("\n")
-        solid = [k for k, x in enumerate(lines) if x.strip()]
+        whole = line_dedup.short_lines(t or "")
+        lines = [(x, n) for n, parts in enumerate(whole) for x in parts]
+        solid = [k for k, (x, _) in enumerate(lines) if x.strip()]
         cut = set()
-        for a in range(len(solid) - 2):
-            window = tuple(lines[k].strip() for k in solid[a : a + 3])
-            if first.setdefault(window, (i, solid[a])) != (i, solid[a]):
-                cut |= set(range(solid[a], solid[a + 2] + 1))
-        gone[i] = "\n".join(x for k, x in enumerate(lines) if k not in cut) if cut else t
+        for a in range(max(len(solid) - 2, 1) if solid else 0):
+            own = solid[a : a + 3]
+            window = tuple(lines[k][0].strip() for k in own)
+            if first.setdefault(window, (i, own[0])) != (i, own[0]):
+                cut |= set(range(own[0], own[-1] + 1))
+        left = {}
+        for k, (x, n) in enumerate(lines):
+            if k not in cut:
+                left[n] = left.get(n, "") + x
+        gone[i] = "\n".join(left.values()) if cut else t
     found = line_dedup.remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "lines"]
     assert {r.doc_id: r["lines"].text for r in found.collect() if r.doc_id is not None} == gone
@@ -213,6 +219,20 @@ def test_repeated_lines(docs, corpus, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_on_one_line(spark):
+    rng = random.Random(8)
+    sentences = lambda n: " ".join(prose(rng, 9) + "." for _ in range(n))
+    shared, unbroken, short = sentences(8), prose(rng, 60), prose(rng, 4)
+    starts, ends = [sentences(2) for _ in range(2)], [sentences(2) for _ in range(2)]
+    texts = [f"{starts[0]} {shared} {ends[0]}", f"{starts[1]} {shared} {ends[1]}", unbroken, f"  {unbroken}\nnew", short, short, "Yes. No.", "Yes. No. Why?"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    left = {r.doc_id: r["lines"].text for r in found.collect()}
+    assert [left[k] for k in (0, 2, 4, 6, 7)] == [texts[k] for k in (0, 2, 4, 6, 7)]
+    assert left[1] == f"{starts[1]} {ends[1]}" and left[3] == "new" and left[5] == ""
+    for text in (*texts, "é" * 500, "。".join(["字" * 45] * 9), " a\t" * 200, "\n\n x"):
+        assert "\n".join(map("".join, line_dedup.short_lines(text))) == text
+
+
 def test_suffix_arrays():
     rng = np.random.default_rng(1)
     for _ in range(300):

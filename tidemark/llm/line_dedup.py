@@ -6,13 +6,19 @@ id and line, and all later occurrences go; covered lines are merged, so a repeat
 goes as one piece. Blank lines are skipped when windows are formed, and go with the passage
 around them. White space at the ends of a line does not matter.
 
-Texts with fewer than three lines, null and empty texts stay as they are. Rows that share
-an id count as one document: they are cut alike and never make each other's lines repeats.
+A passage can also stand on a single line. Lines of over 162 characters are therefore first
+broken into three or more short ones, at sentence ends and, in long sentences, between words;
+from here on, "line" means these. A text of one or two lines is a window as a whole.
+
+Null and empty texts stay as they are. Rows that share an id count as one document: they are
+cut alike and never make each other's lines repeats.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +27,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from tidemark.llm.corpus import slices, text_batches, texts
+from tidemark.llm.corpus import slices, text_batches
 from tidemark.session import checkpoint_dir, table
 
 WINDOW = 3
+SHORT = 80
+#: Sentences, joined until they have 40 characters, so that three of them are a passage and not just "Yes. No. Why?".
+SENTENCES = re.compile(r"""(?s).{40,}?(?:[.!?]["'”’)]*(?=\s)|[。！？])\s*|.+""")
+PIECES = re.compile(rf"(?s).{{1,{SHORT}}}(?:\s+|$)|.{{{SHORT}}}")
+
+
+def short_lines(text: str) -> list[list[str]]:
+    """The lines of a text, each as the short lines that it is broken into. These depend on nothing outside the line."""
+    found = []
+    for line in text.split("\n"):
+        own = line.strip()
+        parts = [line]
+        if len(own) > 2 * (SHORT + 1):
+            parts = [p for s in SENTENCES.findall(own) for p in PIECES.findall(s)]
+            at = line.index(own)
+            parts[0], parts[-1] = line[:at] + parts[0], parts[-1] + line[at + len(own) :]
+        found.append(parts)
+    return found
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -36,9 +60,10 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             digests, rows, firsts, lasts = [], [], [], []
-            for row, text in enumerate(texts(part.column(1))):
-                lines = [(k, xxhash.xxh3_128_digest(line)) for k, x in enumerate(text.split(b"\n")) if (line := x.strip())]
-                for a in range(len(lines) - WINDOW + 1):
+            for row, text in enumerate(part.column(1).to_pylist()):
+                parts = chain.from_iterable(short_lines(text or ""))
+                lines = [(k, xxhash.xxh3_128_digest(line.encode())) for k, x in enumerate(parts) if (line := x.strip())]
+                for a in range(max(len(lines) - WINDOW + 1, min(len(lines), 1))):
                     own = lines[a : a + WINDOW]
                     digests.append(xxhash.xxh3_128_digest(b"".join(d for _, d in own)))
                     rows.append(row)
@@ -64,7 +89,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def cut_lines(text: str | None, ranges: list[dict]) -> tuple[str | None, int, int, int]:
     """The text without the covered lines, its lines, removed lines and removed pieces; blank lines are not counted."""
-    lines = (text or "").split("\n")
+    whole = short_lines(text or "")
+    lines = [*chain.from_iterable(whole)]
     solid = np.array([bool(x.strip()) for x in lines])
     cover = np.zeros(len(lines) + 1, np.int64)
     for r in ranges:
@@ -72,7 +98,11 @@ def cut_lines(text: str | None, ranges: list[dict]) -> tuple[str | None, int, in
         cover[min(r["last"] + 1, len(lines))] -= 1
     gone = np.cumsum(cover)[:-1] > 0
     pieces = int((np.diff(gone.astype(int), prepend=0) > 0).sum())
-    kept = text if not pieces else "\n".join(x for x, g in zip(lines, gone, strict=True) if not g)
+    kept = text
+    if pieces:
+        left = iter(~gone)
+        rest = ([x for x in parts if next(left)] for parts in whole)
+        kept = "\n".join("".join(parts) for parts in rest if parts)
     return kept, int(solid.sum()), int((solid & gone).sum()), pieces
 
 
