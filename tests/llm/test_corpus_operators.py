@@ -256,6 +256,28 @@ def test_repeated_strings(docs, corpus, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_notice_in_many_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    notice, longer = prose(rng, 22)[:130], prose(rng, 60)[:260]
+    texts = [f"{prose(rng, 40)} {notice if k % 3 else longer} {prose(rng, 40)}" for k in range(40)]
+    texts += [f"{prose(rng, 30)} {texts[k][60:-60]} {prose(rng, 30)}" for k in (1, 2, 3)]
+    groups, sort_shards = [], repeated_passages.sort_shards
+
+    def watched(rows, length):
+        groups.extend(r["count"] for r in rows.groupBy("key").count().collect())
+        return sort_shards(rows, length)
+
+    monkeypatch.setattr(repeated_passages, "MANY", 8, raising=False)
+    monkeypatch.setattr(repeated_passages, "sort_shards", watched)
+    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    rows = [t.encode() for t in texts]
+    starts = Counter(t[k : k + 200] for t in rows for k in range(len(t) - 199))
+    for i, t in enumerate(rows):
+        gone = {j for k in range(len(t) - 199) if starts[t[k : k + 200]] > 1 for j in range(k, k + 200)}
+        assert found[i] == bytes(x for k, x in enumerate(t) if k not in gone)
+    assert max(groups) <= 8
+
+
 def test_language_model(docs, corpus, empty):
     found = language_model.score_documents(docs, language_model.fold("doc_id", 5) != 1, frequent_words=20).collect()
     tokens = lambda t: [*(t or "").translate(LOWER).encode().split(), b"\n"]

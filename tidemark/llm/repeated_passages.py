@@ -6,7 +6,9 @@ smallest hash, at the same offset wherever the string occurs. Strings that follo
 in a text mostly share an anchor and form one stretch. Only stretches whose anchor occurs
 elsewhere can repeat, and equal stretches need no further look. The different ones around
 one anchor are sorted together as a shard by an induced suffix array, whose permuted common
-prefixes show each 200-byte string that occurs twice.
+prefixes show each 200-byte string that occurs twice. Thousands of different
+stretches around one longer text, as in a notice that many documents hold, would outgrow a
+shard: there, the digests of all 200-byte strings are counted instead, which spreads over tasks.
 
 Strings never cross documents. Null and empty texts and texts under 200 bytes lose nothing.
 Rows that repeat an id count as one document's copies: each loses what any of them loses at
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -34,6 +36,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PIECE = 1 << 20
 #: Stretches are sorted together until a shard holds this many bytes.
 SHARD = 1 << 20
+#: More different stretches than this under one key, about 1.5 MB, are not sorted in one place.
+MANY = 4096
+#: Rows made from stretches are handed to Spark in batches of about this many.
+ROWS = 1 << 16
 #: Ends a stretch in a shard; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 
@@ -163,23 +169,56 @@ def stretch_texts(docs: DataFrame, holders: DataFrame, id_col: str, text_col: st
     return joined.mapInArrow(run, "key long, stretch binary, text binary")
 
 
+def count_strings(rows: DataFrame, length: int, path: str) -> DataFrame:
+    """Repeated ranges of stretches (stretch, text), from counts of every ``length``-byte string in them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, ROWS // length):
+                part = batch.slice(a, ROWS // length)
+                found = part.column(1).to_pylist()
+                sizes = np.array([len(x) - length + 1 for x in found])
+                strings = [xxhash.xxh3_128_digest(x[k : k + length]) for x in found for k in range(len(x) - length + 1)]
+                owner = np.repeat(np.arange(len(found)), sizes)
+                starts = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), part.column(0).take(pa.array(owner)), pa.array(starts)], names=["string", "stretch", "from"])
+
+    rows.select("stretch", "text").distinct().mapInArrow(run, "string binary, stretch binary, from long").write.parquet(path)
+    strings = rows.sparkSession.read.parquet(path)
+    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    # Starts that follow each other have the same distance from their rank, and become one range.
+    rank = F.row_number().over(Window.partitionBy("stretch").orderBy("from"))
+    found = strings.join(twice, "string").select("stretch", "from", (F.col("from") - rank).alias("run"))
+    return found.groupBy("stretch", "run").agg(F.min("from").alias("from"), (F.max("from") + length).alias("to")).drop("run")
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """Per document, the byte ranges covered by strings that occur more than once."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "stretches")
     anchored(docs, id_col, text_col, length).write.parquet(f"{path}/all")
     found = spark.read.parquet(f"{path}/all")
-    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", (F.col("n") > MANY).alias("often"))
     found.join(common, "anchor").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     remove_scratch(spark, f"{path}/all")
 
-    kinds = shared.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at", "size")).alias("place"))
+    kinds = shared.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at", "size")).alias("place"), F.max("often").alias("often"))
     kinds.write.parquet(f"{path}/kinds")
     kinds = spark.read.parquet(f"{path}/kinds")
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("anchor")
-    holders = kinds.join(differing, "anchor").select("stretch", "place.*")
-    keyed = stretch_texts(docs, holders, id_col, text_col, length).repartition("key").sortWithinPartitions("key")
-    partly = sort_shards(keyed, length)
+    kinds.where("often").groupBy("anchor").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > MANY).select("anchor").write.parquet(f"{path}/large")
+    large = spark.read.parquet(f"{path}/large")
+    spread = not large.isEmpty()
+    few = differing.join(large, "anchor", "left_anti") if spread else differing
+    keyed = stretch_texts(docs, kinds.join(few, "anchor").select("stretch", "place.*"), id_col, text_col, length)
+    if spread:
+        stretch_texts(docs, kinds.where("often").join(large, "anchor").select("stretch", "place.*"), id_col, text_col, length).write.parquet(f"{path}/keyed")
+        other = spark.read.parquet(f"{path}/keyed")
+        crowded = other.groupBy("key").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > MANY).select("key")
+        keyed = keyed.unionByName(other.join(crowded, "key", "left_anti"))
+    partly = sort_shards(keyed.repartition("key").sortWithinPartitions("key"), length)
+    if spread:
+        partly = partly.unionByName(count_strings(other.join(crowded, "key"), length, f"{path}/strings"))
     wholly = kinds.where("n > 1").select("stretch", F.lit(0).cast("long").alias("from"), F.col("place.size").alias("to"))
     ranges = partly.unionByName(wholly).groupBy("stretch").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     placed = shared.select("stretch", "id", "at").join(ranges, "stretch")
