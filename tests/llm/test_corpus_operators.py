@@ -181,6 +181,15 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_payloads(spark, f"{scratch}/all").where("record_type = 'revisit'").count() == 0
 
 
+def test_archived_archives(spark, scratch):
+    line = warc.VERSION
+    texts = [line + "WARC-Type: response\r\n\r\nx", "\r\n" + line, "\r\n\r\n" + line * 2, "WARC/1.1", "x\r\n\r\nWARC/1.1", "a" * 60 + "\r\n\r\n" + line + "b" * 90, "a" * 64 + line + "b"]
+    pages = spark.createDataFrame([(k, "u", t) for k, t in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/nested", chunk_bytes=64)
+    got = sorted((int(r.page), r.payload_bytes, r.payload_digest) for r in warc.read_payloads(spark, f"{scratch}/nested").collect())
+    assert got == [(k, len(t), base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()) for k, t in enumerate(texts)]
+
+
 def test_similar_texts_equal_brute_force(docs, corpus, empty):
     texts, sets = dict(corpus), {}
     for i, t in texts.items():

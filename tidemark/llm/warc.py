@@ -9,7 +9,8 @@ to chunk. Of pages with equal payloads the one with the smallest id is stored as
 
 Archives are written and read by Spark's text source with the format's own record boundary
 as the line separator, so they can lie in any store that Spark reads. A chunk ends early
-where its text would hold that boundary, so splitting there is exact.
+where its text would hold that boundary, alone or with the blank lines around it, so
+splitting there is exact.
 
 A null payload is empty. A null URL is an empty target. Rows that repeat an id are all
 archived. A page without an id is a response that nothing refers to.
@@ -37,14 +38,17 @@ CHUNK_BYTES = 1 << 20
 
 
 def cut_points(payload: bytes, size: int) -> Iterator[tuple[int, int]]:
-    """Chunks of at most ``size`` bytes that end at a character and never hold the record boundary."""
-    boundary, at = BOUNDARY.encode(), 0
+    """Chunks of at most ``size`` bytes that end at a character and never form the record boundary.
+
+    In an archive, the end of the header stands before a chunk, and the end of the record after it.
+    """
+    boundary, around, at = BOUNDARY.encode(), RECORD_END.encode(), 0
     while True:
         end = min(at + size, len(payload))
         while end < len(payload) and end > at + 4 and payload[end] & 0xC0 == 0x80:
             end -= 1
-        if (found := payload.find(boundary, at, end)) >= 0:
-            end = found + len(boundary) // 2
+        if (found := (around + payload[at:end] + around).find(boundary)) >= 0:
+            end = at + found + len("WARC")
         yield at, end
         if end >= len(payload):
             return
