@@ -190,6 +190,22 @@ def test_archived_archives(spark, scratch):
     assert got == [(k, len(t), base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()) for k, t in enumerate(texts)]
 
 
+def test_long_payloads_leave_in_chunks():
+    column = warc.pa.array(["é" * 5000, None, ""])
+    (long, *others), made = warc.payloads(column), []
+    assert [*map(bytes, others)] == [b"", b""]
+    assert warc.payload_sha1(long) == base64.b32encode(hashlib.sha1(("é" * 5000).encode()).digest()).decode()
+
+    def records():
+        for a, b in warc.cut_points(long, 1000):
+            made.append(b - a)
+            yield str(long[a:b], "utf-8")
+
+    batches = warc.record_batches(records(), limit=900)
+    assert next(batches).num_rows == 2 and made == [1000, 1000]
+    assert sum(b.num_rows for b in batches) == 8
+
+
 def test_similar_texts_equal_brute_force(docs, corpus, empty):
     texts, sets = dict(corpus), {}
     for i, t in texts.items():

@@ -2,9 +2,9 @@
 
 A payload travels as rows of record id, chunk number and chunk text. A chunk becomes one
 WARC record: a payload of one chunk is a plain record, and a longer one is a segmented
-record, whose later chunks are ``continuation`` records as the WARC format provides. No
-writer or reader holds more than a chunk of a payload, and its SHA-1 is carried from chunk
-to chunk. Of pages with equal payloads the one with the smallest id is stored as
+record, whose later chunks are ``continuation`` records as the WARC format provides. A page
+table holds each payload in one piece; from there on, writers and readers copy no more than
+a few chunks at a time, and the SHA-1 is carried from chunk to chunk. Of pages with equal payloads the one with the smallest id is stored as
 ``response``; the others are ``revisit`` records that refer to it and store no payload.
 
 Archives are written and read by Spark's text source with the format's own record boundary
@@ -37,7 +37,12 @@ BOUNDARY = RECORD_END + VERSION
 CHUNK_BYTES = 1 << 20
 
 
-def cut_points(payload: bytes, size: int) -> Iterator[tuple[int, int]]:
+def payloads(column: pa.Array) -> Iterator[memoryview]:
+    """The UTF-8 bytes of each text where they lie in the column, without a copy; a null text is empty."""
+    return (memoryview(x.as_buffer() or b"") for x in column.cast(pa.binary()))
+
+
+def cut_points(payload: bytes | memoryview, size: int) -> Iterator[tuple[int, int]]:
     """Chunks of at most ``size`` bytes that end at a character and never form the record boundary.
 
     In an archive, the end of the header stands before a chunk, and the end of the record after it.
@@ -47,7 +52,7 @@ def cut_points(payload: bytes, size: int) -> Iterator[tuple[int, int]]:
         end = min(at + size, len(payload))
         while end < len(payload) and end > at + 4 and payload[end] & 0xC0 == 0x80:
             end -= 1
-        if (found := (around + payload[at:end] + around).find(boundary)) >= 0:
+        if (found := b"".join((around, payload[at:end], around)).find(boundary)) >= 0:
             end = at + found + len("WARC")
         yield at, end
         if end >= len(payload):
@@ -59,15 +64,35 @@ def sha1_text(digest: hashlib._Hash) -> str:
     return base64.b32encode(digest.digest()).decode()
 
 
+def payload_sha1(payload: bytes | memoryview) -> str:
+    digest = hashlib.sha1()
+    for at in range(0, len(payload), CHUNK_BYTES):
+        digest.update(payload[at : at + CHUNK_BYTES])
+    return sha1_text(digest)
+
+
+def record_batches(records: Iterator[str], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Records in batches that end as soon as they have ``limit`` characters."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record)
+        if size >= limit:
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["value"])
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["value"])
+
+
 def payload_digests(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     """Size and SHA-1 of every payload."""
     schema = StructType([StructField("id", pages.schema[id_col].dataType), StructField("n", LongType()), StructField("sha1", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = texts(part.column(1))
+            sizes, digests = zip(*((len(x), payload_sha1(x)) for x in payloads(part.column(1))), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(map(len, found), pa.int64()), pa.array([sha1_text(hashlib.sha1(x)) for x in found], pa.string())],
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
                 names=schema.names,
             )
 
@@ -89,17 +114,17 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, payload_col: st
     rows = pages.select(F.col(id_col).alias("page"), F.col(payload_col).alias("payload"), F.coalesce(F.col(url_col), F.lit("")).alias("url"))
     rows = rows.join(found, F.col("page").eqNullSafe(F.col("id"))).select("page", "payload", "url", F.map_entries("seen").alias("seen"))
 
-    def records(page: object, payload: bytes, url: str, seen: list[dict]) -> Iterator[str]:
+    def records(page: object, payload: memoryview, url: str, seen: list[dict]) -> Iterator[str]:
         size = len(payload)
         if len(seen) == 1:
             (stated, first), *_ = (tuple(x.values()) for x in seen)
         else:  # the id stands for several payloads
-            stated = f"{size} {sha1_text(hashlib.sha1(payload))}"
+            stated = f"{size} {payload_sha1(payload)}"
             first = dict(tuple(x.values()) for x in seen)[stated]
         head = {"WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Target-URI": " ".join(url.split())}
         head |= {"WARC-Payload-Digest": "sha1:" + stated.split()[1], "WARC-Payload-Length": size}
         if first is not None:
-            head["WARC-Refers-To"], payload = f"<urn:page:{first}>", b""
+            head["WARC-Refers-To"], payload = f"<urn:page:{first}>", memoryview(b"")
         cuts = list(cut_points(payload, chunk_bytes))
         parts = f"<urn:uuid:{uuid.uuid4()}>"
         for k, (a, b) in enumerate(cuts):
@@ -109,13 +134,12 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, payload_col: st
             if k and k == len(cuts) - 1:
                 own["WARC-Segment-Total-Length"] = size
             own["Content-Length"] = b - a
-            yield VERSION + "".join(f"{n}: {v}\r\n" for n, v in own.items()) + "\r\n" + payload[a:b].decode("utf-8", "replace")
+            yield VERSION + "".join(f"{n}: {v}\r\n" for n, v in own.items()) + "\r\n" + str(payload[a:b], "utf-8", "replace")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            columns = part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist()
-            for row in zip(*columns, strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(records(*row), pa.string())], names=["value"])
+            columns = part.column(0).to_pylist(), payloads(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist()
+            yield from record_batches(record for row in zip(*columns, strict=True) for record in records(*row))
 
     return rows.mapInArrow(run, "value string")
 
