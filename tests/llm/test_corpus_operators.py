@@ -220,6 +220,14 @@ def test_similar_texts_equal_brute_force(docs, corpus, empty):
     assert similar_texts.join_similar(empty).count() == 0
 
 
+def test_different_texts_under_one_id(spark):
+    rng = random.Random(12)
+    one, two = prose(rng, 80), prose(rng, 80)
+    rows = [(5, one), (5, two), (3, one + " né"), (9, two + " né"), (7, prose(rng, 80))]
+    found = similar_texts.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(3, 3, 1), (5, 3, 1), (5, 5, 1), (7, 7, 0), (9, 5, 1)]
+
+
 def test_repeated_lines(docs, corpus, empty):
     first, gone = {}, {}
     for i, t in sorted((r for r in corpus if r[0] is not None), key=lambda r: r[0]):

@@ -14,7 +14,8 @@ first. Sampled minima screen the pairs and the full shingle sets decide; links l
 as one row per text, never as a list of pairs.
 
 A text of fewer than five words is one shingle. Null texts and texts without words match
-nothing and are their own class. Repeated rows count as copies.
+nothing and are their own class. Repeated rows count as copies. Texts are told apart by a
+digest of their words, not by id, so rows that share an id may hold different texts.
 """
 
 from __future__ import annotations
@@ -50,6 +51,15 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return np.unique(out)
 
 
+def words_digest(words: list[bytes]) -> bytes | None:
+    return xxhash.xxh3_128_digest(b" ".join(words)) if words else None
+
+
+@F.arrow_udf(BinaryType())
+def text_digest(column: pa.Array) -> pa.Array:
+    return pa.array([words_digest(t.translate(LOWER).split()) for t in texts(column)], pa.binary())
+
+
 def sampled(tokens: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """For each seed, the smallest hash over the set: equal for two sets with a chance of their similarity."""
     best = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
@@ -73,7 +83,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, runs: int) -> DataFram
             words, minima = [], []
             for text in texts(part.column(1)):
                 own = text.translate(LOWER).split()
-                words.append(xxhash.xxh3_128_digest(b" ".join(own)) if own else None)
+                words.append(words_digest(own))
                 minima.append(sampled(shingles(own), seeds).tobytes() if own else None)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.binary()), pa.array(minima, pa.binary())], names=schema.names)
 
@@ -213,23 +223,25 @@ def join_similar(
     runs = runs_needed(similarity, recall)
     found = sketches(docs, id_col, text_col, runs).withColumnRenamed(id_col, "id").checkpoint()
     classes = (
-        found.where("words is not null").groupBy("words")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("minima").alias("minima"))
-    ).where("id is not null").checkpoint()
+        found.where("words is not null").groupBy(F.col("words").alias("id"))
+        .agg(F.min(found["id"]).alias("least"), F.count(F.lit(1)).alias("copies"), F.first("minima").alias("minima"))
+    ).where("least is not null").checkpoint()
 
     pairs = block_pairs(split_buckets(bucket_paths(classes, runs).checkpoint(), bucket_rows), runs)
     pairs = pairs.join(classes.select("id", "minima"), "id").select("task", "id", "run", "block", "same", "met", "minima")
     likely = screen(pairs.repartition("task").sortWithinPartitions("task"), similarity)
 
     wanted = likely.join(classes.select("id", "copies"), "id")
-    rows = wanted.join(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropDuplicates(["id"]), "id")
+    rows = wanted.join(docs.select(text_digest(text_col).alias("id"), F.col(text_col).alias("text")).dropDuplicates(["id"]), "id")
     rows = rows.select("task", "id", "run", "block", "same", "met", "copies", "text").repartition("task").sortWithinPartitions("task")
     links = compare(rows, similarity).checkpoint()
 
     edges = links.where("id != linked").select(F.col("id").alias("src"), F.col("linked").alias("dst")).distinct()
     grouped = connected_components(links.select(F.col("id").alias("node")).distinct(), edges)
     counted = links.groupBy("id").agg(F.sum("links").alias("links")).join(grouped, F.col("id") == F.col("node")).select("id", "links", "component")
-    known = classes.join(counted, "id", "left").select("words", F.coalesce("component", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    counted = classes.select("id", "least", "copies").join(counted, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    smallest = counted.groupBy("component").agg(F.min("least").alias("class_id"))
+    known = counted.join(smallest, "component").select(F.col("id").alias("words"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return found.select("id", "words").join(known, "words", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
