@@ -42,9 +42,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with a passage of a benchmark item."""
-    found = find_contamination(stored_index(docs), table(spark, data_dir, "benchmark")).where(F.size("hit_words") > 0).select("id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left_anti").select(docs.columns)
+    """Drop documents with a passage of a benchmark item. Documents without an id are told apart by their text."""
+    keyed = docs.withColumn("__key", F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2("text", 256))))
+    found = find_contamination(stored_index(keyed, "__key"), table(spark, data_dir, "benchmark")).where(F.size("hit_words") > 0)
+    return keyed.join(found.select(F.col("id").alias("__key")).distinct(), "__key", "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

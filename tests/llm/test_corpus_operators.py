@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import (
     bpe,
     contamination,
@@ -165,6 +166,15 @@ def test_phrases_and_near_matches(docs, corpus, spark, empty):
     assert contamination.find_contamination(contamination.positional_index(empty), bench).count() == 0
 
 
+def test_clean_documents_without_id_stay(spark, scratch):
+    rng = random.Random(9)
+    item, clean = prose(rng, 30), [prose(rng, 40) for _ in range(3)]
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, clean[0]), (None, f"{clean[1]} {item}"), (None, None), (1, clean[1]), (2, item), (2, clean[2])]
+    left = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert {*map(tuple, left)} == {rows[0], rows[2], rows[3]} and len(left) == 3
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [
         (1, "http://é x", "aé" * 50 + warc.BOUNDARY * 3 + "b\r\n\r\n"), (2, None, None), (3, "u", ""), (3, "u", ""), (4, "u", "\r\n\r\n"),
