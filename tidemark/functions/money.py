@@ -25,9 +25,14 @@ def cents(amount: Column | str) -> Column:
     )
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of cent-rounded amounts, NaN skipped, as a decimal; 0 when nothing is summable."""
+    return F.coalesce(F.sum(cents(amount)), F.lit(0).cast(MONEY))
+
+
 def revenue_sum(amount: Column | str) -> Column:
-    """Sum of cent-rounded amounts, NaN skipped, as a double; 0.0 when nothing is summable."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0).cast(MONEY)).cast("double")
+    """:func:`exact_sum` as a double."""
+    return exact_sum(amount).cast("double")
 
 
 def revenue_sum_nullable(amount: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import MONEY, cents
-from tidemark.functions.times import parse_event_time, whole_seconds_between
+from tidemark.functions.times import parse_event_time, seconds_between, whole_seconds_between
 
 RECORD_FIELDS = [
     "transaction_id",
@@ -69,7 +69,7 @@ def amount_price_mismatch(silver: DataFrame, products: DataFrame) -> DataFrame:
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per UTC landing day: all rows, timed rows, rows more than 3 hours / 3 days late, early rows, worst lag."""
-    lag = whole_seconds_between("landed_at", parse_event_time("transaction_date"))
+    lag = seconds_between("landed_at", parse_event_time("transaction_date"))
     return (
         events.select(F.to_date("landed_at").alias("landing_day"), lag.alias("lag"))
         .groupBy("landing_day")
@@ -79,7 +79,7 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
             F.count_if(F.col("lag") > 10800).alias("late_3h"),
             F.count_if(F.col("lag") > 259200).alias("late_3d"),
             F.count_if(F.col("lag") < 0).alias("early"),
-            F.max("lag").alias("max_lag_seconds"),
+            F.max("lag").cast("bigint").alias("max_lag_seconds"),
         )
     )
 
@@ -246,6 +246,27 @@ def bronze_file_manifest(events: DataFrame) -> DataFrame:
     )
 
 
+def line_reconciliation(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per landing file: raw lines against bronze records, matched on all eight fields.
+
+    Equal lines and equal records are counted per file before they are compared, so each is
+    matched at most once and a file read twice leaves its records over. Null equals null and
+    NaN equals NaN. Blank lines are no lines, but their file is reported.
+    """
+    from tidemark.operators.lines import read_lines
+
+    read = read_lines(lines.select("source_file", "line"))
+    sides = read.select("source_file", *RECORD_FIELDS, F.coalesce(F.col("fault") != "blank", F.lit(True)).cast("long").alias("l"), F.lit(0).alias("r")).unionByName(
+        records.select("source_file", *RECORD_FIELDS, F.lit(0).cast("long").alias("l"), F.lit(1).alias("r"))
+    )
+    equal = sides.groupBy("source_file", *RECORD_FIELDS).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    files = equal.groupBy("source_file").agg(F.sum("l").alias("lines"), F.sum("r").alias("records"), F.sum(F.least("l", "r")).alias("matched"))
+    unread, unbacked = F.col("lines") - F.col("matched"), F.col("records") - F.col("matched")
+    return files.select(
+        "*", unread.alias("unread_lines"), unbacked.alias("unbacked_records"), F.when((unread == 0) & (unbacked == 0), "pass").otherwise("error").alias("status")
+    )
+
+
 def landing_gaps(events: DataFrame, threshold_seconds: int = 43200, error_seconds: int = 86400) -> DataFrame:
     """Consecutive distinct landing times more than ``threshold_seconds`` apart, graded warn / error.
 

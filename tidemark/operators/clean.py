@@ -169,7 +169,7 @@ def upsert_latest(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     the same bronze again gives the same table.
     """
     latest = latest_versions(bronze).select(*SILVER_COLUMNS)
-    kept = silver.join(latest.select(KEY), KEY, "left_anti")
+    kept = silver.join(bronze.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_anti")
     return kept.select(*SILVER_COLUMNS).unionByName(latest)
 
 

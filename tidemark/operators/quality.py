@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.money import cents
+from tidemark.functions.money import exact_sum
 from tidemark.functions.times import seconds_between
 
 REPORT_DDL = "table_name string, column_name string, rule string, failures bigint, status string"
@@ -232,26 +232,31 @@ def require_schema(spark: SparkSession, schema: T.StructType, expected: list[tup
         raise ValueError("columns do not fit: " + ", ".join(f"{r.column_name} ({r.status})" for r in wrong))
 
 
+def exact_totals(report: DataFrame, exact: DataFrame, key: str) -> DataFrame:
+    """A report's ``total_revenue`` to the cent.
+
+    A double can't hold the cents of very large sums. So where it equals the ``exact`` sum of the
+    same key, rounded to a double, that sum stands for it.
+    """
+    sums = exact.select(F.col(key).alias("_key"), F.col("total_revenue").alias("_exact"))
+    same = F.col("total_revenue") == F.col("_exact").cast("double")
+    money = F.when(same, F.col("_exact")).otherwise(F.col("total_revenue").try_cast("decimal(38,2)"))
+    return report.join(sums, F.col(key).eqNullSafe(F.col("_key")), "left").select(key, money.alias("total_revenue"))
+
+
 def reconcile_reports(silver_stg: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
-    """Silver revenue against the sums of the daily and product reports; pass when equal to the cent."""
-    total = silver_stg.agg(F.sum(cents("amount")).alias("s"))
-    d = daily.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)"))).scalar()
-    p = products.agg(F.sum(F.col("total_revenue").cast("decimal(18,2)"))).scalar()
-    zero = F.lit(0).cast("decimal(18,2)")
-    return (
-        total.select(
-            F.coalesce("s", zero).alias("s"),
-            F.coalesce(d, zero).alias("d"),
-            F.coalesce(p, zero).alias("p"),
-        )
-        .select(
-            F.col("s").cast("double").alias("silver_revenue"),
-            F.col("d").cast("double").alias("daily_revenue_sum"),
-            F.col("p").cast("double").alias("product_revenue_sum"),
-            F.when((F.col("s") == F.col("d")) & (F.col("s") == F.col("p")), "pass")
-            .otherwise("error")
-            .alias("status"),
-        )
+    """Silver revenue against the sums of the daily and product reports; pass when equal to the cent.
+
+    The reports' ``total_revenue`` is a decimal, as ``revenue_by`` and :func:`exact_totals` give it.
+    """
+    total = silver_stg.agg(exact_sum("amount").alias("s"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    summed = lambda report: F.coalesce(report.agg(F.sum("total_revenue").cast("decimal(38,2)")).scalar(), zero)
+    return total.select("s", summed(daily).alias("d"), summed(products).alias("p")).select(
+        F.col("s").cast("double").alias("silver_revenue"),
+        F.col("d").cast("double").alias("daily_revenue_sum"),
+        F.col("p").cast("double").alias("product_revenue_sum"),
+        F.when((F.col("s") == F.col("d")) & (F.col("s") == F.col("p")), "pass").otherwise("error").alias("status"),
     )
 
 

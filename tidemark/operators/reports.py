@@ -8,11 +8,19 @@ by (group, order id), which spreads a hot group's ids across the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.money import revenue_sum, revenue_sum_nullable
-from tidemark.functions.text import customer_key
+from tidemark.functions.money import cents, exact_sum, revenue_sum, revenue_sum_nullable
+from tidemark.functions.text import customer_key, discount_code_label, payment_method_label
+from tidemark.operators.clean import repair_duplicates
+
+
+def revenue_by(stg: DataFrame, key: str) -> DataFrame:
+    """Revenue per ``key`` to the cent, as a decimal: what the reports' doubles are rounded from."""
+    return stg.groupBy(key).agg(exact_sum("amount").alias("total_revenue"))
 
 
 def daily_revenue(stg: DataFrame) -> DataFrame:
@@ -117,3 +125,32 @@ __all__ = [
     "revenue_by_category",
     "revenue_sum_nullable",
 ]
+
+
+def with_label(df: DataFrame, column: str, label: Callable[[str], Column]) -> DataFrame:
+    """Replace a text column by its label, which is worked out once per spelling and joined back."""
+    spellings = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_spelling")).distinct()
+    labels = spellings.select("_spelling", label("_spelling").alias("_label"))
+    return df.join(labels, F.col(column) == F.col("_spelling"), "left").withColumn(column, F.col("_label")).drop("_spelling", "_label")
+
+
+def order_facts(silver: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order: its first load, with the product's name and category and normalised labels.
+
+    Rows without an order key are left out; an order whose product is unknown stays, with nulls.
+    """
+    orders = repair_duplicates(silver.where(F.col("transaction_id").isNotNull())).select(
+        "transaction_id",
+        F.to_date("event_timestamp").alias("order_date"),
+        customer_key("customer_id").alias("customer"),
+        "product_id",
+        "quantity",
+        cents("amount").cast("double").alias("amount"),
+        "payment_method",
+        "discount_code",
+    )
+    named = orders.join(products.select("product_id", "product_name", "category"), "product_id", "left")
+    labelled = with_label(with_label(named, "payment_method", payment_method_label), "discount_code", discount_code_label)
+    return labelled.select(
+        "transaction_id", "order_date", "customer", "product_id", "product_name", "category", "quantity", "amount", "payment_method", "discount_code"
+    )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import audit as A
 from tidemark.plans.sql_parts import CENTS, strict_time
 from tidemark.session import table
 
 EVENT = strict_time("transaction_date")
+# Raw text of files that landed earlier is gone.
+TEXT_KEPT_SINCE = "2026-03-09 00:00:00"
 
 
 def unknown_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +40,10 @@ def silver_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def bronze_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.bronze_file_manifest(table(spark, data_dir, "order_events"))
+def bronze_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed before the kept text begins are left out."""
+    kept = F.col("landed_at") >= F.lit(TEXT_KEPT_SINCE).cast("timestamp")
+    return A.line_reconciliation(table(spark, data_dir, "event_lines").where(kept), table(spark, data_dir, "order_events").where(kept))
 
 
 def landing_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,14 +165,6 @@ LANDING_DATE = (
     f"CAST(regexp_extract(source_file, {_FOLDER}, 3) AS INT))"
 )
 
-BRONZE_FILE_MANIFEST_SQL = f"""
-SELECT source_file, MIN(landed_at) AS landed_at, {LANDING_DATE} AS landing_date,
-       COUNT(*) AS rows, COUNT(DISTINCT transaction_id) AS distinct_keys,
-       COUNT(*) FILTER (WHERE transaction_id IS NULL) AS null_keys,
-       MIN({EVENT}) AS min_event_at, MAX({EVENT}) AS max_event_at
-FROM order_events GROUP BY source_file
-"""
-
 LANDING_GAP_ALERTS_SQL = """
 WITH t AS (SELECT DISTINCT landed_at AS t FROM order_events),
 p AS (SELECT LAG(t) OVER (ORDER BY t) AS gap_start, t AS gap_end FROM t)

@@ -52,16 +52,17 @@ def run_daily(
 ) -> DataFrame:
     """Refine bronze into silver, rebuild and gate both reports, publish gold only on a pass.
 
-    New rows whose columns differ from silver's layout fail the load before anything is
-    stored. Each report is computed once, into a version folder of its own; the checks read
+    A stored silver table whose columns differ from the expected layout fails the load before
+    anything is written. Each report is computed once, into a version folder of its own; the checks read
     that version, and the gold tables switch to it only when no rule has status ``error``
     and the reports' revenue equals silver's. Otherwise they keep their previous content,
     and the rejected version stays in its folder. Returns the gate report. One run time
     ``at`` stamps the load and judges freshness.
     """
-    new_rows = CL.new_silver_rows(bronze, silver(), at)
-    Q.require_schema(spark, new_rows.schema)
-    TB.append_rows(new_rows, silver_table)
+    held = silver()
+    for stored in (held, TB.read_source(spark, silver_table)):
+        Q.require_schema(spark, stored.schema)
+    TB.append_rows(CL.new_silver_rows(bronze, held, at), silver_table)
     updated = silver()
     stg = publish_view(stage_orders(updated), "stg_orders")
     folders = {
@@ -71,7 +72,8 @@ def run_daily(
     written = {key: spark.read.parquet(folder) for key, folder in folders.items()}
     report = Q.run_checks({**written, "silver_orders": updated}, Q.REPORT_RULES, at)
     rows = report.collect()
-    totals = Q.reconcile_reports(stg, written["daily_revenue"], R.product_sales(stg))
+    daily = Q.exact_totals(written["daily_revenue"], R.revenue_by(stg, "order_date"), "order_date")
+    totals = Q.reconcile_reports(stg, daily, R.revenue_by(stg, "product_id"))
     if not any(r["status"] == "error" for r in [*rows, *totals.collect()]):
         for key, folder in folders.items():
             TB.switch_table(spark, gold_names[key], folder)

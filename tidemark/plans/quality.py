@@ -9,17 +9,18 @@ from tidemark.operators import quality as Q
 from tidemark.operators import reports as R
 from tidemark.plans.reports import DAILY_REVENUE_SQL, PRODUCT_SALES_SQL, TOP_PRODUCTS_SQL, staged
 from tidemark.plans.sql_parts import REVENUE
-from tidemark.session import table
+from tidemark.session import checkpoint_dir, table
 
 # Time the freshness rule is judged at.
 FRESHNESS_AS_OF = "2026-03-10 12:00:00"
 
 
 def report_tables(stg: DataFrame, silver: DataFrame) -> dict[str, DataFrame]:
-    """The tables the declared report rules read: both gold reports and silver."""
+    """The tables the declared report rules read: both gold reports, each computed once, and silver."""
+    checkpoint_dir(silver.sparkSession)
     return {
-        "daily_revenue": R.daily_revenue(stg),
-        "top_products": R.top_products(stg, k=20, by="total_revenue"),
+        "daily_revenue": R.daily_revenue(stg).checkpoint(),
+        "top_products": R.top_products(stg, k=20, by="total_revenue").checkpoint(),
         "silver_orders": silver,
     }
 
@@ -52,7 +53,7 @@ def silver_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     stg = staged(spark, data_dir)
-    return Q.reconcile_reports(stg, R.daily_revenue(stg), R.product_sales(stg))
+    return Q.reconcile_reports(stg, R.revenue_by(stg, "order_date"), R.revenue_by(stg, "product_id"))
 
 
 def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ ALL: dict[str, str] = {
     "duplicate_conflicts": audits.DUPLICATE_CONFLICTS_SQL,
     "data_quality_profile": audits.DATA_QUALITY_PROFILE_SQL,
     "silver_bronze_reconciliation": audits.SILVER_BRONZE_RECONCILIATION_SQL,
-    "bronze_file_manifest": audits.BRONZE_FILE_MANIFEST_SQL,
     "landing_gap_alerts": audits.LANDING_GAP_ALERTS_SQL,
     "late_revenue_restatement": audits.LATE_REVENUE_RESTATEMENT_SQL,
     "cumulative_daily_revenue": trends.CUMULATIVE_DAILY_REVENUE_SQL,
@@ -47,11 +46,8 @@ ALL: dict[str, str] = {
     "bronze_to_silver": refine.BRONZE_TO_SILVER_SQL,
     "silver_dedup_repair": refine.SILVER_DEDUP_REPAIR_SQL,
     "silver_upsert_latest": refine.SILVER_UPSERT_LATEST_SQL,
-    "daily_revenue_incremental_refresh": refine.DAILY_REVENUE_INCREMENTAL_REFRESH_SQL,
     "daily_revenue_as_of": refine.DAILY_REVENUE_AS_OF_SQL,
     "retention_expiry": refine.RETENTION_EXPIRY_SQL,
-    "bronze_file_expiry": refine.BRONZE_FILE_EXPIRY_SQL,
-    "bronze_landing_day_scan": refine.BRONZE_LANDING_DAY_SCAN_SQL,
     "price_orders": refine.PRICE_ORDERS_SQL,
     "assign_time_ordered_keys": refine.ASSIGN_TIME_ORDERED_KEYS_SQL,
     "unit_price_outliers": sketches.UNIT_PRICE_OUTLIERS_SQL,

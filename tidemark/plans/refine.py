@@ -1,14 +1,11 @@
 """Refinement jobs: bronze to silver, repairs, merges, snapshots and retention over the order tables.
 
-Repairs and merges store their result as a table; the other jobs return the rows they
-would write. The writing itself (append, overwrite, partition replace) lives in :mod:`tidemark.sources.tables` and
-:mod:`tidemark.plans.pipeline`. DuckDB SQL that restates each job follows.
+Repairs, merges and loads change a stored table and return what it holds; the other jobs
+return the rows they would write. DuckDB SQL that restates each job follows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +13,11 @@ from tidemark.operators import catalog as CAT
 from tidemark.operators import clean as CL
 from tidemark.operators import reports as R
 from tidemark.operators.staging import stage_orders
-from tidemark.plans.audits import SURVIVOR_ORDER_SQL, _FOLDER, cleaned_sql
+from tidemark.plans.audits import SURVIVOR_ORDER_SQL, cleaned_sql
 from tidemark.plans.reports import DAILY_REVENUE_SQL
-from tidemark.plans.sql_parts import CENTS, REVENUE
-from tidemark.session import checkpoint_dir, scratch_path, table
-from tidemark.sources import bronze as B
-from tidemark.sources import tables as TB
+from tidemark.plans.upkeep import load_raw_lines
+from tidemark.session import scratch_path, table
+from tidemark.sources.versions import VersionedTable
 
 # Load time of the daily run that refines bronze into silver.
 RUN_AT = "2026-05-15 00:30:00"
@@ -29,15 +25,13 @@ RUN_AT = "2026-05-15 00:30:00"
 SNAPSHOT_AT = "2026-02-15 00:00:00"
 # Retention: silver rows expire 30 days after their load, judged at this time.
 RETENTION_AS_OF = "2026-03-10 00:00:00"
-# Bronze files expire 30 days after landing, judged at this time.
-FILE_EXPIRY_AS_OF = "2026-04-15 00:00:00"
-# Landing dates re-read by the one-week reprocessing scan.
-REPROCESS_START, REPROCESS_END = "2026-03-01", "2026-03-07"
 
 
-def publish(df: DataFrame, label: str) -> DataFrame:
-    """Store ``df`` as this run's table ``<label>_<id>`` and return the stored rows."""
-    return TB.publish_table(df, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(df.sparkSession, label))
+def stored_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """Silver as a stored table whose first version is the given files, where they are."""
+    stored = VersionedTable(spark, scratch_path(spark, "silver"))
+    stored.adopt(table(spark, data_dir, "silver_orders"))
+    return stored
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +39,23 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired table replaces the stored one in one switch."""
-    return publish(CL.repair_duplicates(table(spark, data_dir, "silver_orders")), "silver_repaired")
+    """The repaired rows replace the stored table's in one commit."""
+    stored = stored_silver(spark, data_dir)
+    stored.replace(CL.repair_duplicates(stored.read()))
+    return stored.read()
 
 
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updated and new orders become visible together, in one switch of the stored table."""
-    return publish(CL.upsert_latest(table(spark, data_dir, "silver_orders"), table(spark, data_dir, "order_events")), "silver_merged")
-
-
-def touched_days_report(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Daily revenue over ``silver`` plus ``new_rows``, for the days the new rows touch only.
-
-    The touched days are at most the calendar span of one load, so Spark can
-    broadcast the day list into the null-safe semi join that filters silver before aggregating.
-    """
-    days = new_rows.select(F.to_date("event_timestamp").alias("_d")).distinct()
-    cols = ["transaction_id", "customer_id", "product_id", "amount", "quantity", "event_timestamp"]
-    both = silver.select(*cols).unionByName(new_rows.select(*cols))
-    hit = both.join(days, F.to_date(both["event_timestamp"]).eqNullSafe(days["_d"]), "left_semi")
-    return R.daily_revenue(stage_orders(hit))
+    """Updated and new orders get into the stored table in one commit."""
+    stored = stored_silver(spark, data_dir)
+    stored.replace(CL.upsert_latest(stored.read(), table(spark, data_dir, "order_events")))
+    return stored.read()
 
 
-def daily_revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new load is computed once and checkpointed to the shared folder, as an appended
-    batch would be read back, so its day list and its rows do not each repeat the anti join."""
-    silver = table(spark, data_dir, "silver_orders")
-    checkpoint_dir(spark)
-    new_rows = CL.new_silver_rows(table(spark, data_dir, "order_events"), silver, RUN_AT).checkpoint()
-    return touched_days_report(silver, new_rows)
+def raw_text_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that raw landing text adds to the stored table, which gains the column ``channel``."""
+    rejects = VersionedTable(spark, scratch_path(spark, "rejected-lines"))
+    return load_raw_lines(table(spark, data_dir, "event_lines"), stored_silver(spark, data_dir), rejects, RUN_AT)
 
 
 def daily_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +68,6 @@ def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.retain(table(spark, data_dir, "silver_orders"), "ingested_at", RETENTION_AS_OF, 30)
 
 
-def bronze_file_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CAT.expired_files(table(spark, data_dir, "order_events"), FILE_EXPIRY_AS_OF, 30)
-
-
-def bronze_landing_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.landing_day_scan(table(spark, data_dir, "order_events"), REPROCESS_START, REPROCESS_END)
-
-
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return CAT.price_orders(table(spark, data_dir, "order_events"), table(spark, data_dir, "products"))
 
@@ -136,17 +110,6 @@ UNION ALL
 SELECT {SILVER_COLS_SQL} FROM cand
 """
 
-DAILY_REVENUE_INCREMENTAL_REFRESH_SQL = f"""
-WITH n AS ({BRONZE_TO_SILVER_SQL}),
-u AS (SELECT transaction_id, amount, event_timestamp FROM silver_orders
-      UNION ALL SELECT transaction_id, amount, event_timestamp FROM n),
-t AS (SELECT DISTINCT CAST(event_timestamp AS DATE) AS d FROM n)
-SELECT CAST(event_timestamp AS DATE) AS order_date, COUNT(DISTINCT transaction_id) AS total_orders,
-       {REVENUE} AS total_revenue
-FROM u WHERE EXISTS (SELECT 1 FROM t WHERE t.d IS NOT DISTINCT FROM CAST(u.event_timestamp AS DATE))
-GROUP BY 1
-"""
-
 DAILY_REVENUE_AS_OF_SQL = DAILY_REVENUE_SQL.replace(
     "FROM silver_orders", f"FROM silver_orders WHERE ingested_at <= TIMESTAMPTZ '{SNAPSHOT_AT}+00'"
 )
@@ -156,22 +119,6 @@ SELECT {SILVER_COLS_SQL} FROM silver_orders
 WHERE ingested_at > TIMESTAMPTZ '{RETENTION_AS_OF}+00' - INTERVAL 30 DAY
 """
 
-BRONZE_FILE_EXPIRY_SQL = f"""
-SELECT source_file, MIN(landed_at) AS landed_at, COUNT(*) AS rows FROM order_events GROUP BY 1
-HAVING MIN(landed_at) <= TIMESTAMPTZ '{FILE_EXPIRY_AS_OF}+00' - INTERVAL 30 DAY
-"""
-
-BRONZE_LANDING_DAY_SCAN_SQL = f"""
-WITH f AS (
-  SELECT transaction_id, customer_id, product_id, amount, quantity, transaction_date, discount_code,
-         payment_method,
-         CAST(regexp_extract(source_file, {_FOLDER}, 1) AS INT) AS year,
-         CAST(regexp_extract(source_file, {_FOLDER}, 2) AS INT) AS month,
-         CAST(regexp_extract(source_file, {_FOLDER}, 3) AS INT) AS day
-  FROM order_events)
-SELECT * FROM f WHERE make_date(year, month, day) BETWEEN DATE '{REPROCESS_START}' AND DATE '{REPROCESS_END}'
-"""
-
 PRICE_ORDERS_SQL = """
 SELECT e.transaction_id, e.customer_id, e.product_id, e.quantity, p.base_price,
        CAST(ROUND(CAST(p.base_price AS DECIMAL(30,10)) * CAST(e.quantity AS DECIMAL(10,0)), 2) AS DOUBLE) AS amount,

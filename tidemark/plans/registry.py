@@ -1,85 +1,21 @@
-"""Every batch job of the library by name, each a function of ``(spark, data_dir)``."""
+"""Every named job: the public functions ``(spark, data_dir)`` of the plan modules, by their names."""
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
 from tidemark.plans import audits, customers, landing, models, pipeline, quality, refine, reports, sketches, storage, streams, synth, trends
 
-JOBS = {
-    "stg_orders": reports.stg_orders,
-    "daily_revenue": reports.daily_revenue,
-    "top_products": reports.top_products,
-    "top_products_by_volume": reports.top_products_by_volume,
-    "product_sales": reports.product_sales,
-    "total_orders": reports.total_orders,
-    "customer_order_summary": reports.customer_order_summary,
-    "top_customers": reports.top_customers,
-    "revenue_by_category": reports.revenue_by_category,
-    "unknown_product_orders": audits.unknown_product_orders,
-    "amount_price_mismatch": audits.amount_price_mismatch,
-    "late_arrival_report": audits.late_arrival_report,
-    "duplicate_conflicts": audits.duplicate_conflicts,
-    "data_quality_profile": audits.data_quality_profile,
-    "silver_bronze_reconciliation": audits.silver_bronze_reconciliation,
-    "bronze_file_manifest": audits.bronze_file_manifest,
-    "landing_gap_alerts": audits.landing_gap_alerts,
-    "late_revenue_restatement": audits.late_revenue_restatement,
-    "cumulative_daily_revenue": trends.cumulative_daily_revenue,
-    "day_over_day_revenue_change": trends.day_over_day_revenue_change,
-    "hourly_order_profile": trends.hourly_order_profile,
-    "weekly_category_share": trends.weekly_category_share,
-    "product_daily_sales": trends.product_daily_sales,
-    "monthly_category_rollup": trends.monthly_category_rollup,
-    "revenue_cube": trends.revenue_cube,
-    "product_rank_by_category": trends.product_rank_by_category,
-    "payment_method_mix": trends.payment_method_mix,
-    "discount_code_usage": trends.discount_code_usage,
-    "customer_rfm_scores": customers.customer_rfm_scores,
-    "customer_id_variants": customers.customer_id_variants,
-    "customer_cohort_retention": customers.customer_cohort_retention,
-    "new_vs_returning_daily": customers.new_vs_returning_daily,
-    "repeat_order_intervals": customers.repeat_order_intervals,
-    "customer_sessions": customers.customer_sessions,
-    "source_freshness": quality.source_freshness,
-    "quality_gate": quality.quality_gate,
-    "silver_key_checks": quality.silver_key_checks,
-    "silver_repeated_keys": quality.silver_repeated_keys,
-    "report_reconciliation": quality.report_reconciliation,
-    "silver_schema_validation": quality.silver_schema_validation,
-    "silver_load_audit": quality.silver_load_audit,
-    "bronze_to_silver": refine.bronze_to_silver,
-    "silver_dedup_repair": refine.silver_dedup_repair,
-    "silver_upsert_latest": refine.silver_upsert_latest,
-    "daily_revenue_incremental_refresh": refine.daily_revenue_incremental_refresh,
-    "daily_revenue_as_of": refine.daily_revenue_as_of,
-    "retention_expiry": refine.retention_expiry,
-    "bronze_file_expiry": refine.bronze_file_expiry,
-    "bronze_landing_day_scan": refine.bronze_landing_day_scan,
-    "price_orders": refine.price_orders,
-    "assign_time_ordered_keys": refine.assign_time_ordered_keys,
-    "approx_heavy_hitter_products": sketches.approx_heavy_hitter_products,
-    "approx_daily_customers": sketches.approx_daily_customers,
-    "approx_amount_quantiles": sketches.approx_amount_quantiles,
-    "unit_price_outliers": sketches.unit_price_outliers,
-    "product_copurchase_components": sketches.product_copurchase_components,
-    "bronze_landing": storage.bronze_landing,
-    "silver_create": storage.silver_create,
-    "silver_append": storage.silver_append,
-    "silver_schema_merge": storage.silver_schema_merge,
-    "silver_external_scan": storage.silver_external_scan,
-    "gold_table_refresh": storage.gold_table_refresh,
-    "bronze_json_scan": landing.bronze_json_scan,
-    "bronze_scan_quarantine": landing.bronze_scan_quarantine,
-    "json_field_inventory": landing.json_field_inventory,
-    "daily_medallion_run": pipeline.daily_medallion_run,
-    "incremental_bronze_load": pipeline.incremental_bronze_load,
-    "streaming_bronze_ingest": streams.streaming_bronze_ingest,
-    "streaming_daily_revenue": streams.streaming_daily_revenue,
-    "streaming_hourly_revenue_sliding": streams.streaming_hourly_revenue_sliding,
-    "streaming_dedup_watermark": streams.streaming_dedup_watermark,
-    "synth_catalog": synth.synth_catalog,
-    "synth_orders": synth.synth_orders,
-    "mock_order_landing": synth.mock_order_landing,
-    "customer_segments_kmeans": models.customer_segments_kmeans,
-    "daily_revenue_forecast": models.daily_revenue_forecast,
-    "repeat_purchase_propensity": models.repeat_purchase_propensity,
-}
+MODULES = (audits, customers, landing, models, pipeline, quality, refine, reports, sketches, storage, streams, synth, trends)
+
+
+def jobs_of(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs that a module defines; helpers that return something else than rows are none."""
+    found = {n: f for n, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__ and not n.startswith("_")}
+    return {n: f for n, f in found.items() if [*inspect.signature(f).parameters] == ["spark", "data_dir"] and f.__annotations__.get("return") == "DataFrame"}
+
+
+JOBS = {name: job for module in MODULES for name, job in jobs_of(module).items()}

@@ -32,6 +32,12 @@ def _name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table behind the dashboards, stored as a gold table and rebuilt in full."""
+    facts = R.order_facts(table(spark, data_dir, "silver_orders"), table(spark, data_dir, "products"))
+    return TB.publish_table(facts, _name("gold_order_fact"), scratch_path(spark, "gold"))
+
+
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "bronze")
     B.land_bronze(table(spark, data_dir, "order_events"), root, LANDING_AT)
