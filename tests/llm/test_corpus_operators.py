@@ -276,6 +276,18 @@ def test_repeated_passages_on_one_line(spark):
         assert "\n".join(map("".join, line_dedup.short_lines(text))) == text
 
 
+def test_rows_that_share_an_id_are_cut_apart(spark):
+    """Unrelated texts with one id, or without any, lose only what an earlier document has."""
+    rng = random.Random(9)
+    lines = [prose(rng, 6) for _ in range(12)]
+    own, other, copy = "\n".join(lines[:6]), "\n".join(lines[6:]), "\n".join(["new", *lines[:6]])
+    rows = [(1, own), (2, other), (2, copy), (None, other), (None, "\n".join([*lines[7:], "end"]))]
+    left = {(r.doc_id, r.text): r["lines"].text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Rows without an id come first, so they keep what document 2 then loses.
+    assert left[1, own] == own and left[2, other] == "" and left[2, copy] == "new"
+    assert sum(left[r] == r[1] for r in rows[3:]) == 1
+
+
 def test_suffix_arrays():
     rng = np.random.default_rng(1)
     for _ in range(300):
@@ -361,3 +373,25 @@ def test_customers_sit_one_by_one():
 
     found = np.mean([language_model.sample_tables(sizes, weights, 0.6, rng) for _ in range(2000)], axis=0)
     assert found == pytest.approx(np.mean([[tables(c, a) for c, a in zip(sizes.tolist(), weights, strict=True)] for _ in range(2000)], axis=0), rel=0.03)
+
+
+def test_pipeline_stages(spark, sf_small):
+    """Each stage keeps the columns of documents and only rows that it was given; a near copy leaves no scrap behind."""
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    rng = random.Random(12)
+    text = "\n".join(prose(rng, 12) + "." for _ in range(40))
+    near = text.replace("\n", " new\n", 1)
+    extra = spark.createDataFrame([(10**9, text, "en", "x", len(text)), (10**9 + 1, near, "en", "x", len(near))], docs.schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        given = docs.union(extra) if name == "line_dedup" else docs
+        kept = stage(spark, given, sf_small)
+        assert kept.columns == docs.columns, name
+        ids = [r.doc_id for r in kept.select("doc_id").collect()]
+        assert len(set(ids)) == len(ids) > 0 and set(ids) <= {r.doc_id for r in given.select("doc_id").collect()}, name
+        assert name != "line_dedup" or (10**9 in ids and 10**9 + 1 not in ids)
+
+
+def test_pipeline_run(spark, sf_small):
+    found = corpus_pipeline.run(spark, sf_small)
+    assert {"doc_id", "n_tokens", "token_ids"} <= set(found.columns)
+    assert 0 < found.count() < spark.read.parquet(f"{sf_small}/documents.parquet").count()

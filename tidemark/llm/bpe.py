@@ -65,8 +65,11 @@ class Codec:
         self.made_at = {i: self.rank[pair] for i, pair in self.parts.items()}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            self.automaton.add_word(token, (i, len(token)))
+            self.automaton.add_word(token, i)
         self.automaton.make_automaton()
+        #: Of every token, its length and the longest other token that it begins with, or -1.
+        self.sizes = {i: len(token) for token, i in self.ids.items()}
+        self.shorter = {i: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), -1) for token, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -120,26 +123,23 @@ class Codec:
         text = text[:-1] + chr(ord(text[-1]) + END_SHIFT)
         if (whole := self.ids.get(text)) is not None and whole in self.parts:
             return (whole,)
-        size = len(text)
-        matches: list[list[tuple[int, int]]] = [[] for _ in text]  # from each position, shortest first
-        for last, (token, length) in self.automaton.iter(text):
-            matches[last - length + 1].append((token, last + 1))
+        size, compatible, sizes, shorter = len(text), self.compatible, self.sizes, self.shorter
         found: list[int] = []
-        starts: list[int] = []
-        at, before, compatible = 0, -1, self.compatible
+        dead: set[int] = set()
+        longest, at, before = self.automaton.iter_long(text), 0, -1
         while at < size:
-            options = matches[at]
-            while options:
-                token, end = options.pop()
-                # A position whose matches are used up leads nowhere.
-                if (end == size or matches[end]) and (before < 0 or compatible(before, token)):
-                    found.append(token)
-                    starts.append(at)
-                    at, before = end, token
-                    break
-            else:
-                found.pop()
-                at, before = starts.pop(), found[-1] if found else -1
+            token = next(longest)[1]
+            while token >= 0 and ((before >= 0 and not compatible(before, token)) or at + sizes[token] in dead):
+                token, longest = shorter[token], None
+                while token < 0 and found:
+                    # Nothing fits here, so the token that led here is shortened in turn.
+                    dead.add(at)
+                    last = found.pop()
+                    at, before, token = at - sizes[last], found[-1] if found else -1, shorter[last]
+            found.append(token)
+            at, before = at + sizes[token], token
+            if longest is None and at < size:
+                longest = self.automaton.iter_long(text, at)
         return tuple(found)
 
     def encode(self, text: str) -> list[int]:
