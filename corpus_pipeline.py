@@ -21,6 +21,9 @@ from tidemark.llm.quality_cnn import GOOD_SCORE, score_column, train
 from tidemark.llm.similar_texts import join_similar
 from tidemark.session import scratch_path, table
 
+#: Documents that share this much of their text are copies of each other.
+SIMILAR = 0.8
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; a quarter of the labels stays unseen for evaluation."""
@@ -29,8 +32,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that earlier documents hold; a document of which nothing is left goes."""
-    cut = remove_repeated_lines(docs, result="__lines").where("__lines.n_removed = 0 or __lines.n_removed < __lines.n_lines")
+    """Cut passages that earlier documents hold. If less than a fifth of a text is left, the document was a near copy and goes."""
+    enough = F.length("__lines.text") > F.length("text") * (1 - SIMILAR)
+    cut = remove_repeated_lines(docs, result="__lines").where((F.col("__lines.n_removed") == 0) | enough)
     new = {"text": F.col("__lines.text"), "n_chars": F.when(F.col("__lines.n_removed") > 0, F.length("__lines.text")).otherwise(F.col("n_chars"))}
     return cut.select(*(new[c].cast(docs.schema[c].dataType).alias(c) if c in new else c for c in docs.columns))
 
