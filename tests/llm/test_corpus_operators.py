@@ -191,6 +191,29 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_payloads(spark, f"{scratch}/all").where("record_type = 'revisit'").count() == 0
 
 
+def test_classifier_with_clashing_columns(spark):
+    """Columns of documents that are named like those of labels don't matter, and long texts are not drawn."""
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 40) if i % 2 else "$ # 0 " * 40, "x", "y") for i in range(60)] + [(60, "z" * 99, "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string, quality string")
+    labels = spark.createDataFrame([(i, i % 2, "a") for i in range(61)], "doc_id long, quality int, text string")
+    network = quality_cnn.train(docs, labels, rows_per_label=25, most_bytes=1 << 14)
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", quality_cnn.score_column(network).alias("s")).collect()}
+    assert sum((scores[i] > 0.5) == bool(i % 2) for i in range(60)) >= 57
+
+
+def test_archive_records_have_the_required_fields(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "x" * 200), (2, "v", "x" * 200), (2, "v", "x" * 200), (3, None, "y")], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/fields", chunk_bytes=64)
+    headers = [dict(line.split(": ", 1) for line in r.header.strip().split("\r\n")[0:] if ": " in line) for r in (
+        spark.read.option("lineSep", warc.BOUNDARY).text(f"{scratch}/fields").selectExpr("substring_index(value, '\\r\\n\\r\\n', 1) as header").collect())]
+    assert all({"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= h.keys() for h in headers)
+    names = [h["WARC-Record-ID"] for h in headers]
+    assert len({*names}) == len(names) == 4 + 2 + 1
+    assert all(("WARC-Profile" in h) == (h["WARC-Type"] == "revisit") for h in headers)
+    assert {h["WARC-Segment-Origin-ID"] for h in headers if h["WARC-Type"] == "continuation"} <= {*names}
+
+
 def test_archived_archives(spark, scratch):
     line = warc.VERSION
     texts = [line + "WARC-Type: response\r\n\r\nx", "\r\n" + line, "\r\n\r\n" + line * 2, "WARC/1.1", "x\r\n\r\nWARC/1.1", "a" * 60 + "\r\n\r\n" + line + "b" * 90, "a" * 64 + line + "b"]
@@ -311,6 +334,14 @@ def test_repeated_strings(docs, corpus, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_repeats_in_rows_without_an_id(spark):
+    rng = random.Random(15)
+    shared = prose(rng, 90)[:300]
+    rows = [(1, f"{prose(rng, 30)}<{shared}>{prose(rng, 30)}"), (None, f"{prose(rng, 20)}({shared}){prose(rng, 40)}")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in found] == [len(shared.encode())] * 2
+
+
 def test_notice_in_many_texts(spark, monkeypatch):
     rng = random.Random(6)
     notice, longer = prose(rng, 22)[:130], prose(rng, 60)[:260]

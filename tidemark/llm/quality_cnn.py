@@ -152,14 +152,6 @@ class ByteNetwork:
         return self
 
 
-def training_pieces(text: Column, pieces: int, size: int) -> Column:
-    """A long text as evenly spaced pieces over its whole length, so one training text stays bounded."""
-    data = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
-    room = F.octet_length(data) - size
-    cut = [F.substring(data, F.floor(room * k / (pieces - 1)).cast("int") + 1, F.lit(size)) for k in range(pieces)]
-    return F.when(room <= (pieces - 1) * size, data).otherwise(F.concat(*cut))
-
-
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -167,24 +159,21 @@ def train(
     text_col: str = "text",
     label_col: str = "quality",
     rows_per_label: int = 1200,
-    pieces: int = 8,
-    piece_bytes: int = 512,
+    most_bytes: int = 1 << 15,
     epochs: int = 6,
 ) -> ByteNetwork:
-    """Fit the network on at most ``rows_per_label`` documents of each label, drawn by a hash of their id."""
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("label")).dropDuplicates([id_col])
-    known = known.where(F.col(id_col).isNotNull())
-    drawn = None
-    for label in (0, 1):
-        part = known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(rows_per_label)
-        drawn = part if drawn is None else drawn.unionByName(part)
-    rows = (
-        text_batches(docs).join(drawn, id_col)
-        .select(id_col, "label", training_pieces(F.col(text_col), pieces, piece_bytes).alias("part"))
-        .orderBy(id_col, "part")
-        .collect()
-    )
-    parts, y = [bytes(r["part"]) for r in rows], np.array([float(r["label"]) for r in rows])
+    """Fit the network on the whole texts of at most ``rows_per_label`` documents of each label, drawn by a hash of their id.
+
+    Documents of over ``most_bytes`` are not drawn, which bounds what the driver holds.
+    """
+    text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).dropDuplicates(["id"])
+    sizes = docs.select(F.col(id_col).alias("id"), F.octet_length(text).alias("size")).where(F.col("size") <= most_bytes)
+    fit = known.join(sizes, "id", "left_semi")
+    drawn = [fit.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(rows_per_label) for y in (0, 1)]
+    texts = text_batches(docs).select(F.col(id_col).alias("id"), text.alias("text")).where(F.octet_length("text") <= most_bytes)
+    rows = texts.join(drawn[0].unionByName(drawn[1]), "id").orderBy("id", "text").collect()
+    parts, y = [bytes(r["text"]) for r in rows], np.array([float(r["y"]) for r in rows])
     # Short texts are rare among the labels; the ends of longer ones teach what few words of each kind look like.
     sizes = np.random.default_rng(3).integers(8, 256, len(parts))
     return ByteNetwork().fit(parts + [p[-n:] for p, n in zip(parts, sizes, strict=True)], np.tile(y, 2), epochs)

@@ -164,8 +164,8 @@ def stretch_texts(docs: DataFrame, holders: DataFrame, id_col: str, text_col: st
                 keys, digests, pieces = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(pieces, pa.binary())], names=["key", "stretch", "text"])
 
-    wanted = holders.groupBy("id").agg(F.collect_list(F.struct("stretch", "at", "size")).alias("own"))
-    joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id").select("id", "text", "own")
+    wanted = holders.groupBy(F.col("id").alias("holder")).agg(F.collect_list(F.struct("stretch", "at", "size")).alias("own"))
+    joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("holder"))).select("id", "text", "own")
     return joined.mapInArrow(run, "key long, stretch binary, text binary")
 
 

@@ -4,8 +4,10 @@ A payload travels as rows of record id, chunk number and chunk text. A chunk bec
 WARC record: a payload of one chunk is a plain record, and a longer one is a segmented
 record, whose later chunks are ``continuation`` records as the WARC format provides. A page
 table holds each payload in one piece; from there on, writers and readers copy no more than
-a few chunks at a time, and the SHA-1 is carried from chunk to chunk. Of pages with equal payloads the one with the smallest id is stored as
-``response``; the others are ``revisit`` records that refer to it and store no payload.
+a few chunks at a time, and the SHA-1 is carried from chunk to chunk. Of pages with equal
+payloads the one with the smallest id is stored as ``response``; the others are ``revisit``
+records that refer to it and store no payload. Every record has an id of its own. The page ids
+stand in the additional fields ``Page-ID`` and ``Refers-To-Page-ID``.
 
 Archives are written and read by Spark's text source with the format's own record boundary
 as the line separator, so they can lie in any store that Spark reads. A chunk ends early
@@ -19,6 +21,7 @@ archived. A page without an id is a response that nothing refers to.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -35,6 +38,8 @@ VERSION, RECORD_END = "WARC/1.1\r\n", "\r\n\r\n"
 #: What stands between two records of an archive: the end of one and the first line of the next.
 BOUNDARY = RECORD_END + VERSION
 CHUNK_BYTES = 1 << 20
+#: What a revisit record says of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payloads(column: pa.Array) -> Iterator[memoryview]:
@@ -109,7 +114,7 @@ def originals(pages: DataFrame, id_col: str, payload_col: str, min_bytes: int) -
 
 def archive_records(pages: DataFrame, id_col: str, url_col: str, payload_col: str, min_bytes: int, chunk_bytes: int) -> DataFrame:
     """The text of every archive record, each with one chunk of payload."""
-    found = originals(pages, id_col, payload_col, min_bytes)
+    found, written = originals(pages, id_col, payload_col, min_bytes), dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     found = found.groupBy("id").agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(" ", "n", "sha1"), F.col("first").cast("string")))).alias("seen"))
     rows = pages.select(F.col(id_col).alias("page"), F.col(payload_col).alias("payload"), F.coalesce(F.col(url_col), F.lit("")).alias("url"))
     rows = rows.join(found, F.col("page").eqNullSafe(F.col("id"))).select("page", "payload", "url", F.map_entries("seen").alias("seen"))
@@ -121,16 +126,19 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, payload_col: st
         else:  # the id stands for several payloads
             stated = f"{size} {payload_sha1(payload)}"
             first = dict(tuple(x.values()) for x in seen)[stated]
-        head = {"WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Target-URI": " ".join(url.split())}
+        head = {"WARC-Date": written, "WARC-Target-URI": " ".join(url.split()), "Page-ID": "" if page is None else page}
         head |= {"WARC-Payload-Digest": "sha1:" + stated.split()[1], "WARC-Payload-Length": size}
         if first is not None:
-            head["WARC-Refers-To"], payload = f"<urn:page:{first}>", memoryview(b"")
+            head |= {"WARC-Profile": SAME_PAYLOAD, "Refers-To-Page-ID": first}
+            payload = memoryview(b"")
         cuts = list(cut_points(payload, chunk_bytes))
-        parts = f"<urn:uuid:{uuid.uuid4()}>"
+        names = [f"<urn:uuid:{uuid.uuid4()}>" for _ in cuts]
         for k, (a, b) in enumerate(cuts):
-            own = {"WARC-Type": "continuation" if k else "response" if first is None else "revisit", **head}
+            own = {"WARC-Type": "continuation" if k else "response" if first is None else "revisit", "WARC-Record-ID": names[k], **head}
             if len(cuts) > 1:
-                own |= {"WARC-Segment-Number": k + 1, "WARC-Segment-Origin-ID": parts}
+                own["WARC-Segment-Number"] = k + 1
+            if k:
+                own["WARC-Segment-Origin-ID"] = names[0]
             if k and k == len(cuts) - 1:
                 own["WARC-Segment-Total-Length"] = size
             own["Content-Length"] = b - a
@@ -161,7 +169,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """
     header = F.substring_index("value", RECORD_END, 1)
     field = lambda name: F.nullif(F.regexp_extract("header", rf"(?m)^{name}: ([^\r]*)", 1), F.lit(""))
-    page = lambda name: F.nullif(F.regexp_extract(field(name), "^<urn:page:(.*)>$", 1), F.lit(""))
+    several = F.when(field("WARC-Segment-Number").isNotNull(), F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")))
     body = F.col("value").substr(F.length("header") + 5, F.length("value"))
     # The last record of a file keeps the record end that the boundary takes from the others.
     ended = F.octet_length("body") > field("Content-Length").cast("long")
@@ -169,10 +177,10 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("lineSep", BOUNDARY).text(path)
         .select("value", header.alias("header")).select("header", body.alias("body"))
         .select(
-            page("WARC-Record-ID").alias("page"), field("WARC-Segment-Origin-ID").alias("parts"),
+            field("Page-ID").alias("page"), several.alias("parts"),
             F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("chunk"),
             F.when(ended, F.expr("left(body, length(body) - 4)")).otherwise(F.col("body")).alias("text"),
-            field("WARC-Type").alias("type"), field("WARC-Target-URI").alias("url"), page("WARC-Refers-To").alias("refers_to"),
+            field("WARC-Type").alias("type"), field("WARC-Target-URI").alias("url"), field("Refers-To-Page-ID").alias("refers_to"),
             field("WARC-Payload-Length").cast("long").alias("stated_bytes"),
             F.regexp_extract("header", r"(?m)^WARC-Payload-Digest: sha1:([^\r]*)", 1).alias("stated_digest"),
         )
