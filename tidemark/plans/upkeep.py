@@ -18,7 +18,7 @@ from tidemark.operators import reports as R
 from tidemark.operators.audit import bronze_file_manifest
 from tidemark.operators.lines import LINE_KEY, read_lines
 from tidemark.operators.staging import stage_orders
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, spread
 from tidemark.sources.bronze import BRONZE_SCHEMA, landed_file
 from tidemark.sources.files import list_files, remove_own
 from tidemark.sources.versions import NO_PART, VersionedTable
@@ -72,7 +72,7 @@ def day_part(day: Column) -> Column:
 def build_daily_report(report: VersionedTable, silver: DataFrame, at: dt.datetime | str | None = None) -> None:
     """Store the daily revenue report in full, with files of its own for every day."""
     daily = R.daily_revenue(stage_orders(silver))
-    report.replace(daily.repartition("order_date"), at, day_part(F.col("order_date")))
+    report.replace(spread(daily, F.col("order_date")), at, day_part(F.col("order_date")))
 
 
 def on_days(times: str, days: list[dt.date | None]) -> Column:
@@ -94,7 +94,7 @@ def refresh_daily_report(report: VersionedTable, silver: DataFrame, new_rows: Da
     days = [r[0] for r in new_rows.select(F.to_date("event_timestamp")).distinct().collect()]
     if days:
         touched = R.daily_revenue(stage_orders(silver.where(on_days("event_timestamp", days))))
-        report.replace_parts(touched.repartition("order_date"), day_part(F.col("order_date")), [str(d) if d else NO_PART for d in days], at)
+        report.replace_parts(spread(touched, F.col("order_date")), day_part(F.col("order_date")), [str(d) if d else NO_PART for d in days], at)
     dated = [d for d in days if d is not None]
     return report.read().where(F.col("order_date").isin(dated) | (F.col("order_date").isNull() if None in days else F.lit(False)))
 

@@ -6,7 +6,7 @@ import math
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ORDER_TABLES = ("products", "order_events", "silver_orders", "landed_lines")
 
@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+def spread(df: DataFrame, *by: Column) -> DataFrame:
+    """Deal rows by ``by`` to as many tasks as a shuffle has, which AQE does not merge: each writes its share of many small files."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def scale_conf(input_bytes: int, total_cores: int, shuffled_bytes: int | None = None) -> dict[str, str]:
     """Session settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
 
