@@ -152,3 +152,15 @@ def test_manifest_knows_files_and_expiry_removes_them(spark, landed, stored):
     assert sorted((r.source_file[-15:], r.rows) for r in gone.collect()) == [("orders_1+1.json", 2), ("orders_1+1.json", 2), ("orders_2+1.json", 1), ("orders_2+1.json", 1)]
     assert len(data_files(root)) == 3 and not any("day=1/" in f or "day=2/" in f for f in data_files(root))
     assert U.expire_landed_files(spark, root, stored, "2026-04-01", 30).count() == 0
+
+
+def test_change_feed_goes_on_where_it_stopped(spark, stored, tmp_path):
+    feed = VersionedTable(spark, str(tmp_path / "feed"))
+    columns = ["transaction_id", "amount"]
+    deliver = lambda: {tuple(r)[:4] for r in U.deliver_changes(stored, feed, columns).collect()}
+    stored.append(spark.createDataFrame([("a", "c", 1.0), ("a", "c", 1.0), ("n", "c", float("nan"))], DDL))
+    assert deliver() == set()
+    stored.replace(spark.createDataFrame([("a", "d", 1.0), ("n", "c", float("nan")), (None, "c", None)], DDL))
+    assert deliver() == {("removed", 1, "a", 1.0), ("added", 1, None, None)} and deliver() == set()
+    stored.append(spark.createDataFrame([("b", "c", 2.0)], DDL))
+    assert deliver() == {("added", 1, "b", 2.0)}

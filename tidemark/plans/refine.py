@@ -15,7 +15,7 @@ from tidemark.operators import reports as R
 from tidemark.operators.staging import stage_orders
 from tidemark.plans.audits import SURVIVOR_ORDER_SQL, cleaned_sql
 from tidemark.plans.reports import DAILY_REVENUE_SQL
-from tidemark.plans.upkeep import load_raw_lines
+from tidemark.plans.upkeep import deliver_changes, load_raw_lines
 from tidemark.session import scratch_path, table
 from tidemark.sources.versions import VersionedTable
 
@@ -52,6 +52,13 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the merge of the latest versions changed in the stored table, apart from load times."""
+    stored, feed = stored_silver(spark, data_dir), VersionedTable(spark, scratch_path(spark, "silver-changes"))
+    stored.replace(CL.upsert_latest(stored.read(), table(spark, data_dir, "order_events")))
+    return deliver_changes(stored, feed, [c for c in CL.SILVER_COLUMNS if c != "ingested_at"]).drop("version")
+
+
 def raw_text_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that raw landing text adds to the stored table, which gains the column ``channel``."""
     rejects = VersionedTable(spark, scratch_path(spark, "rejected-lines"))
@@ -110,6 +117,14 @@ UNION ALL
 SELECT {SILVER_COLS_SQL} FROM cand
 """
 
+CHANGE_COLS_SQL = SILVER_COLS_SQL.replace(", ingested_at", "")
+SILVER_CHANGE_FEED_SQL = f"""
+WITH merged AS ({SILVER_UPSERT_LATEST_SQL}),
+sides AS (SELECT {CHANGE_COLS_SQL}, -1 AS n FROM silver_orders UNION ALL SELECT {CHANGE_COLS_SQL}, 1 FROM merged)
+SELECT CASE WHEN SUM(n) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(ABS(SUM(n)) AS BIGINT) AS copies, {CHANGE_COLS_SQL}
+FROM sides GROUP BY {CHANGE_COLS_SQL} HAVING SUM(n) <> 0
+"""
+
 DAILY_REVENUE_AS_OF_SQL = DAILY_REVENUE_SQL.replace(
     "FROM silver_orders", f"FROM silver_orders WHERE ingested_at <= TIMESTAMPTZ '{SNAPSHOT_AT}+00'"
 )

@@ -111,3 +111,18 @@ def erase_customer(tables: dict[str, VersionedTable], customer: str | None) -> D
         rows.append((name, erased, stored.read().count()))
         spark = stored.spark
     return spark.createDataFrame(rows, "table_name string, rows_erased long, rows_total long")
+
+
+def deliver_changes(stored: VersionedTable, feed: VersionedTable, columns: list[str]) -> DataFrame:
+    """Add to ``feed`` what changed in a stored table since the version delivered last; returns these rows.
+
+    One row per combination of ``columns`` that the two versions hold a different number of times:
+    ``change`` (added or removed), ``copies``, the columns and the ``version`` delivered. The first
+    delivery starts from the oldest version that can be read. If nothing changed, nothing is stored.
+    """
+    versions = [v.number for v in stored.versions()]
+    last = (feed.read().agg(F.max("version")).first()[0] if feed.versions() else None) or versions[0]
+    sides = stored.read(last).select(*columns, F.lit(-1).alias("_n")).unionByName(stored.read(versions[-1]).select(*columns, F.lit(1).alias("_n")))
+    changed = sides.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
+    return feed.append(changed.select(change, F.abs("_n").alias("copies"), *columns, F.lit(versions[-1]).cast("long").alias("version")))
