@@ -426,3 +426,32 @@ def test_pipeline_run(spark, sf_small):
     found = corpus_pipeline.run(spark, sf_small)
     assert {"doc_id", "n_tokens", "token_ids"} <= set(found.columns)
     assert 0 < found.count() < spark.read.parquet(f"{sf_small}/documents.parquet").count()
+
+
+def test_seating_keeps_exact_shares():
+    """Of three customers, 1, 2 or 3 tables have the weights (1-d)(2-d)a, 3(1-d)a^2 and a^3."""
+    a, d, n = 1.7, 0.6, 40_000
+    weights = np.array([(1 - d) * (2 - d) * a, 3 * (1 - d) * a**2, a**3])
+    found, mean = language_model.settle(np.full(n, 3), np.full(n, a), d, 12, np.random.default_rng(8))
+    assert np.bincount(found, minlength=4)[1:] / n == pytest.approx(weights / weights.sum(), abs=0.012)
+    assert mean.mean() == pytest.approx((weights * [1, 2, 3]).sum() / weights.sum(), rel=0.01)
+
+
+def test_probabilities_after_each_word_add_up(spark, scratch):
+    rng = random.Random(12)
+    text = [min(int(rng.expovariate(0.2)), 39) for _ in range(4000)]
+    text += [*range(40), text[0]]  # every word follows one and precedes one, and each is known
+    pairs, words = Counter(zip(text, text[1:])), Counter(text[1:])
+    spelled = -math.log10(len(words))
+    values, seated, discount = language_model.seat_words(
+        spark.createDataFrame([(w, c, spelled) for w, c in words.items()], "word long, c long, spelled double"),
+        spark.createDataFrame([(u, w, c) for (u, w), c in pairs.items() if c > 1], "context long, word long, c long"),
+        len(text) - 1,
+        f"{scratch}/model",
+    )
+    values = {r.word: r for r in values.collect()}
+    weights = {(r.context, r.word): r.seated for r in seated.collect()}
+    assert sum(10**r.shared for r in values.values()) == pytest.approx(1)
+    for u, own in values.items():
+        after = sum(weights.get((u, w), (1 - discount) * ((u, w) in pairs)) + 10 ** (own.opening + r.shared) for w, r in values.items())
+        assert after / 10**own.log_customers == pytest.approx(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,18 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffled files as soon as the query that wrote them ends, for jobs that store each step's result."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def fold(id_col: str, n: int) -> F.Column:
     """The remainder of the CRC-32 of the id's text by ``n``: a stable split of the documents."""
     return F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")) % n

@@ -5,14 +5,21 @@ before it, so there are as many of these as there are different words. Their tab
 customers of one restaurant that all words share. Its tables send customers to a spelling
 model, where each letter sits in the restaurant of the three letters before it, whose tables
 are customers of the restaurant of the last two letters, and so on to a uniform guess. A word
-that was never seen thus still has the probability of its spelling. Customers take their
-seats one after the other, and predictive probabilities are averaged over several seatings
-(Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes", ACL 2006).
+that was never seen thus still has the probability of its spelling (Teh, "A Hierarchical
+Bayesian Language Model based on Pitman-Yor Processes", ACL 2006).
 
-Pair counts are a Spark aggregation over all training texts and grow with them. The spelling
-model has a fixed largest size: context letters are folded to 32 kinds, which keeps a-z
-apart. Scoring looks up the most frequent pairs inside the tasks and joins all others. Words
-and pairs are known by 64-bit digests; among a billion pairs, two share one with a chance of 3 %.
+Gibbs sampling takes all customers of a word out of a restaurant and seats them again one
+after the other, while everybody else stays; a Metropolis step corrects for the order. All
+restaurants of a level do so at once, then the next level. Scores use table counts averaged over
+several seatings and totals of those same seatings, so the probabilities after any word add up to 1.
+
+A pair of words that is in one place only needs no stored row: its customer has one table in a
+learned text and there is none in a held-out text. So a restaurant's totals are its word's count
+less what the repeated pairs save, and only repeated pairs are seated and joined.
+
+Texts are stored once as word numbers. The most frequent words have small numbers and are looked up
+inside the tasks; any other word has its 64-bit digest for a number and is joined. The spelling
+model has a fixed largest size: context letters are folded to 32 kinds, which keeps a-z apart.
 
 Tokens are runs of bytes other than ASCII white space, A-Z lower-cased, then one end token,
 which is also what the first word of a text has before it. A null or empty text is just the
@@ -21,23 +28,25 @@ end token. Repeated rows are scored alike, and counted each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tidemark.llm.corpus import LOWER, fold, remove_scratch, slices, text_batches, texts
+from tidemark.llm.corpus import LOWER, fold, remove_scratch, short_lived_shuffles, slices, text_batches, texts
 from tidemark.session import scratch_path, table
 
 #: Ends a text as a token, and a word in the spelling model; no word holds this byte.
 END = b"\n"
 KINDS, CONTEXT = 32, 3
-PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Customers are seated in blocks of at most about this many.
 SEATS = 1 << 20
 
@@ -46,37 +55,30 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), END]
 
 
-def word_ids(own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of the tokens of texts that follow each other, and of the token before each."""
-    known = {w: xxhash.xxh3_64_intdigest(w) for w in {*own, END}}
-    ids = np.fromiter(map(known.__getitem__, own), np.uint64, len(own))
-    return ids, np.append(np.uint64(known[END]), ids[:-1])
-
+def digests(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
-def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (contexts.view(np.uint64) * PAIR + words.view(np.uint64)).view(np.int64)
 
-
-def token_counts(docs: DataFrame, text_col: str, learned: str) -> DataFrame:
-    """Tokens in learned texts (``c``) and in all texts (``total``) of every pair of ``context`` and ``word``, and, with its
-    ``spelling``, of every word."""
+def word_counts(docs: DataFrame, text_col: str, learned: str) -> DataFrame:
+    """How often every word is in learned texts (``c``) and in all texts (``total``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = [tokens(text) for text in texts(part.column(1))]
-            kinds = np.repeat([bool(x) for x in part.column(0).to_pylist()], [*map(len, found)])
-            own = [*chain.from_iterable(found)]
-            ids, before = word_ids(own)
-            for keys, paired in ((pair_keys(before, ids), True), (ids, False)):
-                _, at, group = np.unique(keys, return_index=True, return_inverse=True)
-                context = before[at].view(np.int64) if paired else np.zeros(len(at), np.int64)
-                spelling = pa.nulls(len(at), pa.binary()) if paired else pa.array([own[k] for k in at], pa.binary())
-                counts = np.bincount(group, kinds).astype(np.int64), np.bincount(group)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (context, ids[at].view(np.int64))), spelling, *map(pa.array, counts)], names=names)
+            every = Counter(chain.from_iterable(found))
+            own = Counter(chain.from_iterable(x for x, kept in zip(found, part.column(0).to_pylist(), strict=True) if kept))
+            words = [*every]
+            values = digests(words), words, [own[w] for w in words], [*every.values()]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, values)], names=["word", "spelling", "c", "total"])
+
+    found = text_batches(docs.select(learned, text_col)).mapInArrow(run, "word long, spelling binary, c long, total long")
+    return found.groupBy("word", "spelling").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
+
 
-    names = ["context", "word", "spelling", "c", "total"]
-    found = text_batches(docs.select(learned, text_col)).mapInArrow(run, "context long, word long, spelling binary, c long, total long")
-    return found.groupBy("context", "word", "spelling").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
+def numbers(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A frequent word's place in the sorted digests ``frequent``, which end with the largest integer; else the word's digest."""
+    at = np.searchsorted(frequent, words)
+    return np.where(frequent[at] == words, at, words)
 
 
 def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +94,15 @@ def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return cell * 256 + data[at], sizes
 
 
-def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that ``customers`` of one dish take. ``opening`` is the weight of a new table; the first customer always opens one.
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Tables that ``customers`` of one dish take, and the log of the product of the weights that each customer chose from.
+    ``opening`` is the weight of a new table; the first customer always opens one.
 
     Customers sit down one after the other. Whether one opens a table depends on how many tables those before it opened, so
     a block of customers is decided again until nothing changes; each pass settles at least one more customer for good.
     """
     tables, order = np.minimum(customers, 1).astype(np.int64), np.argsort(-customers, kind="stable")
+    chosen_from = np.zeros(len(customers))
     sizes, seated = customers[order], 1
     while (n := int(np.searchsorted(-sizes, -seated, "left"))) > 0:
         width = int(min(max(SEATS // n, 1), seated, sizes[0] - seated))
@@ -107,14 +111,39 @@ def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, r
             drawn, weight, sits = rng.random((len(i), width)), opening[i, None], place < customers[i, None]
             opens = np.zeros(drawn.shape, bool)
             while True:
-                before = tables[i, None] + np.cumsum(opens, 1) - opens
-                now = (drawn * (weight + place - discount * before) < weight) & sits
+                weights = weight + place - discount * (tables[i, None] + np.cumsum(opens, 1) - opens)
+                now = (drawn * weights < weight) & sits
                 if (now == opens).all():
                     break
                 opens = now
             tables[i] += opens.sum(1)
+            chosen_from[i] += np.log(weights, where=sits, out=np.zeros(drawn.shape)).sum(1)
         seated += width
-    return tables
+    return tables, chosen_from
+
+
+def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    return seat(customers, opening, discount, rng)[0]
+
+
+def settle(customers: np.ndarray, opening: np.ndarray, discount: float, sweeps: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Take the customers of each dish out and seat them again, ``sweeps`` times. Returns the last table counts and their mean.
+
+    Seating in order favours some table counts. A Metropolis step, which keeps the seating before it or not, makes up for it.
+    """
+    tables = np.minimum(customers, 1).astype(np.int64)
+    total, several = tables * float(sweeps), np.flatnonzero(customers > 1)
+    if len(several):
+        c, weight = customers[several], opening[several]
+        now, chosen_from = seat(c, weight, discount, rng)
+        total[several] = 0
+        for _ in range(sweeps):
+            new, new_from = seat(c, weight, discount, rng)
+            taken = np.log(rng.random(len(c))) < new_from - chosen_from
+            now, chosen_from = np.where(taken, new, now), np.where(taken, new_from, chosen_from)
+            total[several] += now
+        tables[several] = now
+    return tables, total / sweeps
 
 
 def kneser_discount(counts: np.ndarray) -> float:
@@ -163,83 +192,84 @@ def train_spelling(words: DataFrame) -> np.ndarray:
     return spelling_model(found["cell"].to_numpy(), found["n"].to_numpy())
 
 
-def log_mixture(seated: np.ndarray, log_rest: np.ndarray, customers: np.ndarray | float) -> np.ndarray:
-    """Log10 of (seated + rest) / customers, where the rest may be too small for a plain number."""
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(np.log(np.maximum(seated, 0)), log_rest * np.log(10)) / np.log(10) - np.log10(customers)
+def portion(once: int, twice: int) -> float:
+    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
+
+
+def per_row(work: Callable[..., list[np.ndarray]], kept: list[str], used: list[str], added: list[str]):
+    """A function for ``mapInArrow``: keeps some columns and adds what ``work`` makes of the ``used`` ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = work(*(batch.column(x).to_numpy(zero_copy_only=False) for x in used))
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, values)], names=[*kept, *added])
 
+    return run
 
-def average_score(c: np.ndarray, log_opening: np.ndarray, discount: float, customers: np.ndarray | float, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of dishes with ``c`` customers each, averaged over seatings, and the tables of the last seating."""
-    rng, opening, t = np.random.default_rng([len(c), int(c.sum()) % 2**32]), 10**log_opening, np.minimum(c, 1)
-    total, several = np.full(len(c), -np.inf), np.flatnonzero(c > 1)
-    for _ in range(sweeps):
-        t[several] = sample_tables(c[several], opening[several], discount, rng)
-        total = np.logaddexp(total, log_mixture(c - discount * t, log_opening, customers) * np.log(10))
-    return (total - np.log(sweeps)) / np.log(10), t
 
+def word_pairs(encoded: DataFrame, end: int, *columns: str) -> DataFrame:
+    """One row for each token: ``columns``, the word before it as ``context``, and ``word``."""
+    before = encoded.select(*columns, F.concat(F.array(F.lit(end)), "words").alias("context"), F.col("words").alias("word"))
+    return before.select(*columns, F.inline(F.arrays_zip("context", "word"))).where("word is not null")
 
-def pair_scores(counts: DataFrame, path: str, sweeps: int = 4, rounds: int = 2, strength: float = 1.0) -> tuple[DataFrame, int]:
-    """For every pair of words, as ``key``: ``total``, whether the second word is ``known``, its ``base`` (add-half log10
-    probability) and the pair's ``score`` (the model's); and the number of learned tokens.
 
-    Each round seats the shared restaurant, then those of the contexts, whose tables are the next round's shared customers.
+def seat_words(words: DataFrame, pairs: DataFrame, learned_tokens: int, path: str, rounds: int = 5, sweeps: int = 4, strength: float = 1.0) -> tuple[DataFrame, DataFrame, float]:
+    """Sample the seating of the shared restaurant and of those of all contexts in turn.
+
+    ``words`` has every ``word`` with its count ``c`` in learned texts and ``spelled``, the log10 probability of its spelling;
+    ``pairs`` has ``context``, ``word`` and ``c`` of repeated pairs. Returns ``words`` with ``shared`` (log10 probability in the
+    shared restaurant) and ``opening`` (log10 of the weight that its own restaurant gives to the shared one), both parts of a sum
+    over ``log_customers``; ``pairs`` with their weight ``seated``; and the discount, so that a pair learned once weighs 1 less that.
     """
-    spark = counts.sparkSession
-    words, pairs = counts.where("spelling is not null").drop("context"), counts.where("spelling is null").drop("spelling")
-    n, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    once_twice = lambda df, c: df.agg(F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2)).first()
-    portion = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
-    discount = portion(*once_twice(pairs, "c"))
-    letters = spark.sparkContext.broadcast(train_spelling(words))
-
-    def seat_shared(customers: int, tables: int, root_discount: float):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    c, at_root = (batch.column(k).to_numpy() for k in (2, 3))
-                    cells, lengths = letter_cells(batch.column(1).to_pylist())
-                    spelled = np.add.reduceat(letters.value[cells], np.cumsum(lengths) - lengths).astype(float)
-                    opening = np.log10(strength + root_discount * tables) + spelled
-                    shared, t = average_score(at_root, opening, root_discount, strength + customers, sweeps)
-                    base = np.log10((c + 0.5) / (n + 0.5 * (types + 1)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (c > 0, base, shared, t))], names=["word", "known", "base", "shared", "t"])
-
-        return run
-
-    def seat_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                context, word, c, total, base, shared, customers, tables = (batch.column(k).to_numpy() for k in (0, 1, 2, 3, 5, 6, 7, 8))
-                score, t = average_score(c, np.log10(strength + discount * tables) + shared, discount, strength + customers, sweeps)
-                values = [pa.array(pair_keys(context, word)), *batch.columns[:4], batch.column(4), *(pa.array(x.astype(np.float32)) for x in (base, score)), pa.array(t)]
-                yield pa.RecordBatch.from_arrays(values, names=["key", "context", "word", "c", "total", "known", "base", "score", "t"])
-
-    schema = "key long, context long, word long, c long, total long, known boolean, base float, score float, t long"
-    firsts = pairs.where("c > 0").select("context", "word", "c", F.lit(1).cast("long").alias("t"))
-    seated, root_tables = firsts, types
+    spark = words.sparkSession
+    repeated, twice = pairs.agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)), F.count_if(F.col("c") == 2)).first()
+    discount = portion(learned_tokens - repeated, twice)
+    root_discount, root_tables = 0.5, words.where("c > 0").count()
+
+    def totals(pairs: DataFrame, tables: str) -> DataFrame:
+        """Each word's ``tables`` in its own restaurant, and its ``customers`` in the shared one, which are its tables in all others."""
+        saved = lambda side: pairs.groupBy(F.col(side).alias("word")).agg(F.sum(F.col("c") - F.col(tables)).alias(f"{side}_saved"))
+        left = lambda side: F.col("c") - F.coalesce(f"{side}_saved", F.lit(0))
+        both = words.join(saved("context"), "word", "left").join(saved("word"), "word", "left")
+        return both.select(*words.columns, left("context").alias("tables"), left("word").alias("customers"))
+
+    def seat_shared(root_discount: float, root_tables: int, seed: int):
+        def work(customers: np.ndarray, spelled: np.ndarray) -> list[np.ndarray]:
+            rng = np.random.default_rng([seed, len(customers), int(customers.sum())])
+            return [settle(customers, (strength + root_discount * root_tables) * 10**spelled, root_discount, 1, rng)[0]]
+
+        return per_row(work, ["word", "spelled", "tables", "customers"], ["customers", "spelled"], ["at_root"])
+
+    def seat_contexts(seed: int):
+        def work(c: np.ndarray, shared: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
+            rng = np.random.default_rng([seed, len(c), int(c.sum())])
+            return [*settle(c, (strength + discount * tables) * 10**shared, discount, sweeps, rng)]
+
+        return per_row(work, ["context", "word", "c"], ["c", "shared", "tables"], ["t", "mean"])
+
+    seated = pairs.withColumn("t", F.lit(1).cast("long"))
     for k in range(rounds):
-        last = k == rounds - 1
-        by_word = seated.groupBy("word").agg(F.sum("t").alias("customers"))
-        words.join(by_word, "word", "left").select("word", "spelling", "c", F.coalesce("customers", F.lit(0)).alias("customers")).write.parquet(f"{path}/words{k}")
-        own = spark.read.parquet(f"{path}/words{k}")
-        customers = own.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
-        run = seat_shared(customers, root_tables, portion(*once_twice(own, "customers")))
-        own.mapInArrow(run, "word long, known boolean, base double, shared double, t long").write.parquet(f"{path}/shared{k}")
+        run = seat_shared(root_discount, root_tables, k)
+        totals(seated, "t").mapInArrow(run, "word long, spelled double, tables long, customers long, at_root long").write.parquet(f"{path}/shared{k}")
         shared = spark.read.parquet(f"{path}/shared{k}")
-        root_tables = shared.agg(F.coalesce(F.sum("t"), F.lit(0))).first()[0]
-        by_context = seated.groupBy("context").agg(F.sum("c").alias("customers"), F.sum("t").alias("tables"))
-        # A single customer has one table in any case, so only the last round, which gives the scores, looks at all pairs.
-        rows = (pairs if last else pairs.where("c > 1")).join(shared.drop("t"), "word").join(by_context, "context", "left")
-        rows = rows.select("context", "word", "c", "total", "known", "base", "shared", *(F.coalesce(x, F.lit(0)).alias(x) for x in ("customers", "tables")))
-        found = rows.mapInArrow(seat_contexts, schema)
-        if last:
-            found.select("key", "total", "known", "base", "score").write.parquet(f"{path}/scores")
-        else:
-            more = found.where("t > 1").select("context", "word", F.lit(0).cast("long").alias("c"), (F.col("t") - 1).alias("t"))
-            more.write.parquet(f"{path}/tables{k}")
-            seated = firsts.unionByName(spark.read.parquet(f"{path}/tables{k}"))
-    return spark.read.parquet(f"{path}/scores"), n
+        sums = F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("at_root"), F.lit(0))
+        customers, root_tables, once, twice = shared.agg(*sums, *(F.count_if(F.col("customers") == x) for x in (1, 2))).first()
+        root_discount = portion(once, twice)
+        opening = float(np.log10(strength + root_discount * root_tables))
+        own = F.col("customers") - root_discount * F.col("at_root")
+        # The spelling of a long word may be too unlikely for a plain number, so a word that isn't seated keeps its logarithm.
+        mixed = F.when(F.col("customers") > 0, F.log10(own + F.pow(F.lit(10.0), F.col("spelled") + opening))).otherwise(F.col("spelled") + opening)
+        shared = shared.withColumn("shared", mixed - float(np.log10(strength + customers)))
+        rows = seated.drop("t", "mean").join(shared.select("word", "shared"), "word").join(shared.select(F.col("word").alias("context"), "tables"), "context")
+        rows.mapInArrow(seat_contexts(k), "context long, word long, c long, t long, mean double").write.parquet(f"{path}/seated{k}")
+        seated = spark.read.parquet(f"{path}/seated{k}")
+    last = totals(seated, "mean").join(shared.select("word", "shared"), "word")
+    return (
+        last.select("word", "c", "shared", F.log10(strength + discount * F.col("tables")).alias("opening"), F.log10(strength + F.col("c")).alias("log_customers")),
+        seated.select("context", "word", (F.col("c") - discount * F.col("mean")).alias("seated")),
+        discount,
+    )
 
 
 def frequent_from(scored: DataFrame, most: int) -> float:
@@ -254,49 +284,103 @@ def frequent_from(scored: DataFrame, most: int) -> float:
     return left
 
 
-def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1_000_000) -> DataFrame:
-    """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds.
-
-    At most ``frequent_words`` words, each counted once for every word before it, are looked up inside the tasks.
-    """
-    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "language-model")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learned.cast(BooleanType()).alias("learned"))
-    token_counts(rows, "text", "learned").write.parquet(f"{path}/counts")
-    scored, n = pair_scores(spark.read.parquet(f"{path}/counts"), path)
-    remove_scratch(spark, f"{path}/counts")
-    least = frequent_from(scored, frequent_words)
-    known = scored.where(F.col("total") >= least).select("key", "known", "base", "score").toArrow().sort_by("key")
-    values = np.column_stack([known[k].to_numpy().astype(np.float32) for k in ("known", "base", "score")])
-    lookup = spark.sparkContext.broadcast((np.append(known["key"].to_numpy(), np.iinfo(np.int64).max), np.vstack([values, np.zeros((1, 3), np.float32)])))
+def encode(rows: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The texts as lists of word numbers, with their ``id`` and ``learned``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = lookup.value
         for part in slices(batches):
             found = [tokens(text) for text in texts(part.column(1))]
-            sizes = np.array([*map(len, found)])
-            ids, before = word_ids([*chain.from_iterable(found)])
-            keys, firsts = pair_keys(before, ids), np.cumsum(sizes) - sizes
-            at = np.searchsorted(places, keys)
-            rare = places[at] != keys
-            at[rare] = len(places) - 1
-            sums = np.add.reduceat(values[at].astype(float), firsts)
-            ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), firsts))).astype(np.int32)
+            different = [*set(chain.from_iterable(found))]
+            known = dict(zip(different, numbers(frequent.value, digests(different)).tolist(), strict=True))
+            ends = np.append(0, np.cumsum([*map(len, found)])).astype(np.int32)
+            ids = np.fromiter(map(known.__getitem__, chain.from_iterable(found)), np.int64, ends[-1])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.ListArray.from_arrays(ends, ids)], names=["id", "learned", "words"])
+
+    return text_batches(rows).mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, learned boolean, words array<long>")
+
+
+def score_singly(encoded: DataFrame, words: DataFrame, n_frequent: int, end: int, discount: float) -> DataFrame:
+    """Sums over the tokens of each text, as if no pair of words were repeated, and its ``others``: pairs with a word that isn't frequent."""
+    own = words.where(F.col("word").between(0, n_frequent - 1)).toArrow()
+    values = np.zeros((5, n_frequent + 1))
+    values[:, own["word"].to_numpy()] = [own[c].to_numpy() for c in ("known", "base", "shared", "opening", "log_customers")]
+    lookup = encoded.sparkSession.sparkContext.broadcast(values)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, base, shared, opening, customers = lookup.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = pc.list_value_length(batch.column("words")).to_numpy().astype(np.int64)
+            ids, firsts = batch.column("words").flatten().to_numpy(), np.cumsum(sizes) - sizes
+            before = np.append(end, ids[:-1])
+            other = (ids < 0) | (ids >= n_frequent) | (before < 0) | (before >= n_frequent)
+            w, u = np.where(other, n_frequent, ids), np.where(other, n_frequent, before)
+            rest, learned = opening[u] + shared[w], np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
+            rest[learned] = np.log10(1 - discount + 10 ** rest[learned])
+            sums = [np.add.reduceat(x, firsts) for x in (known[w], base[w], np.where(other, 0, rest - customers[u]))]
+            ends = np.append(0, np.cumsum(np.add.reduceat(other.astype(np.int64), firsts))).astype(np.int32)
+            others = pa.StructArray.from_arrays([before[other], ids[other]], names=["context", "word"])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(2), *map(pa.array, (sizes, *sums.T.copy())), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
-                names=["id", "learned", "n_tokens", "known", "base", "score", "rare"],
+                [*map(batch.column, ("row", "id", "learned")), pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(ends, others)], names=names
             )
 
-    kind = rows.schema["id"].dataType.simpleString()
-    first = rows.mapInArrow(run, f"id {kind}, learned boolean, n_tokens long, known double, base double, score double, rare array<long>")
-    first.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
-    first = spark.read.parquet(f"{path}/texts")
-    rest = (
-        first.select("row", F.explode("rare").alias("key")).join(scored.where(F.col("total") < least), "key").groupBy("row")
-        .agg(F.count_if("known").alias("known2"), F.sum("base").alias("base2"), F.sum("score").alias("score2"))
-    )
+    names = ["row", "id", "learned", "n_tokens", "known", "base", "score", "others"]
+    kind = encoded.schema["id"].dataType.simpleString()
+    schema = f"row long, id {kind}, learned boolean, n_tokens long, known double, base double, score double, others array<struct<context: long, word: long>>"
+    return text_batches(encoded).mapInArrow(run, schema)
+
+
+def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 500_000) -> DataFrame:
+    """Token counts and log10 probabilities of every whole text, by a model of the texts where ``learned`` holds.
+
+    At most ``frequent_words`` words are looked up inside the tasks; all others are joined.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "language-model")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learned.cast(BooleanType()), F.lit(False)).alias("learned"))
+    with short_lived_shuffles(spark):
+        word_counts(rows, "text", "learned").write.parquet(f"{path}/counts")
+        counts = spark.read.parquet(f"{path}/counts")
+        n, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+        found = counts.where(F.col("total") >= frequent_from(counts, frequent_words)).select("word").toArrow()["word"].to_numpy()
+        frequent = spark.sparkContext.broadcast(np.append(np.sort(found), np.iinfo(np.int64).max))
+        end = int(numbers(frequent.value, digests([END]))[0])
+        encode(rows, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+        encoded = spark.read.parquet(f"{path}/texts")
+        pairs = word_pairs(encoded, end, "learned").groupBy("context", "word").agg(F.count_if("learned").alias("c"), F.count(F.lit(1)).alias("total"))
+        pairs.where("c > 0 and total > 1").drop("total").write.parquet(f"{path}/pairs")
+        letters = spark.sparkContext.broadcast(train_spelling(counts))
+
+        def spell(word: np.ndarray, spelling: np.ndarray) -> list[np.ndarray]:
+            cells, lengths = letter_cells([*spelling])
+            return [numbers(frequent.value, word), np.add.reduceat(letters.value[cells].astype(float), np.cumsum(lengths) - lengths)]
+
+        counts.mapInArrow(per_row(spell, ["c"], ["word", "spelling"], ["word", "spelled"]), "c long, word long, spelled double").write.parquet(f"{path}/words")
+        words, seated, discount = seat_words(spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/pairs"), n, path)
+        base = F.log10((F.col("c") + 0.5) / (n + 0.5 * (types + 1)))
+        words.select("word", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"), "shared", "opening", "log_customers").write.parquet(f"{path}/values")
+        words = spark.read.parquet(f"{path}/values")
+        as_context = words.select(F.col("word").alias("context"), "opening", "log_customers")
+        rest = F.col("opening") + F.col("shared")
+        once = F.log10(1 - discount + F.pow(F.lit(10.0), rest))
+        more = F.log10(F.col("seated") + F.pow(F.lit(10.0), rest))
+        repeated = seated.join(words.select("word", "shared"), "word").join(as_context, "context")
+        repeated.select("context", "word", (more - once).alias("in_learned"), (more - rest).alias("in_other")).write.parquet(f"{path}/repeated")
+
+        score_singly(encoded, words, len(found), end, discount).write.parquet(f"{path}/scores")
+        scores = spark.read.parquet(f"{path}/scores")
+        other = scores.select("row", "learned", F.inline("others")).join(words.drop("opening", "log_customers"), "word").join(as_context, "context")
+        alone = F.when(F.col("learned"), once).otherwise(rest) - F.col("log_customers")
+        other = other.select("row", "known", "base", alone.alias("score"))
+        again = word_pairs(encoded, end, "row", "learned").join(spark.read.parquet(f"{path}/repeated").hint("shuffle_hash"), ["context", "word"])
+        again = again.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.when(F.col("learned"), F.col("in_learned")).otherwise(F.col("in_other")).alias("score"))
+        sums = [F.sum(c).alias(f"{c}2") for c in ("known", "base", "score")]
+        other.unionByName(again).groupBy("row").agg(*sums).write.parquet(f"{path}/rest")
+    for part in ("counts", "pairs", "texts"):
+        remove_scratch(spark, f"{path}/{part}")
     both = lambda c: F.col(c) + F.coalesce(f"{c}2", F.lit(0))
-    return first.join(rest, "row", "left").select(
-        F.col("id").alias(id_col), (~F.coalesce("learned", F.lit(False))).alias("held_out"), "n_tokens", both("known").cast("long").alias("n_known"),
+    return scores.join(spark.read.parquet(f"{path}/rest"), "row", "left").select(
+        F.col("id").alias(id_col), (~F.col("learned")).alias("held_out"), "n_tokens", both("known").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"), both("base").alias("base_score"), both("score").alias("score"),
     )
 
