@@ -94,8 +94,8 @@ def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return cell * 256 + data[at], sizes
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Tables that ``customers`` of one dish take, and the log of the product of the weights that each customer chose from.
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator, weigh: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Tables that ``customers`` of one dish take, and, to ``weigh`` the seating, the log of the product of the weights that each customer chose from.
     ``opening`` is the weight of a new table; the first customer always opens one.
 
     Customers sit down one after the other. Whether one opens a table depends on how many tables those before it opened, so
@@ -117,13 +117,14 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
                     break
                 opens = now
             tables[i] += opens.sum(1)
-            chosen_from[i] += np.log(weights, where=sits, out=np.zeros(drawn.shape)).sum(1)
+            if weigh:
+                chosen_from[i] += np.log(weights, where=sits, out=np.zeros(drawn.shape)).sum(1)
         seated += width
     return tables, chosen_from
 
 
 def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    return seat(customers, opening, discount, rng)[0]
+    return seat(customers, opening, discount, rng, weigh=False)[0]
 
 
 def settle(customers: np.ndarray, opening: np.ndarray, discount: float, sweeps: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -208,10 +209,23 @@ def per_row(work: Callable[..., list[np.ndarray]], kept: list[str], used: list[s
     return run
 
 
-def word_pairs(encoded: DataFrame, end: int, *columns: str) -> DataFrame:
-    """One row for each token: ``columns``, the word before it as ``context``, and ``word``."""
-    before = encoded.select(*columns, F.concat(F.array(F.lit(end)), "words").alias("context"), F.col("words").alias("word"))
-    return before.select(*columns, F.inline(F.arrays_zip("context", "word"))).where("word is not null")
+def flat(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of tokens of each text, each token, and the one before it. Every text ends with ``end``."""
+    sizes, ids = pc.list_value_length(batch.column("words")).to_numpy().astype(np.int64), batch.column("words").flatten().to_numpy()
+    return sizes, ids, np.append(end, ids[:-1])
+
+
+def word_pairs(encoded: DataFrame, end: int) -> DataFrame:
+    """One row for each token: its text's ``row`` and ``learned``, the word before it as ``context``, and ``word``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                sizes, ids, before = flat(batch, end)
+                texts = (np.repeat(batch.column(x).to_numpy(zero_copy_only=False), sizes) for x in ("row", "learned"))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*texts, before, ids))], names=["row", "learned", "context", "word"])
+
+    return text_batches(encoded.select("row", "learned", "words")).mapInArrow(run, "row long, learned boolean, context long, word long")
 
 
 def seat_words(words: DataFrame, pairs: DataFrame, learned_tokens: int, path: str, rounds: int = 5, sweeps: int = 4, strength: float = 1.0) -> tuple[DataFrame, DataFrame, float]:
@@ -225,13 +239,16 @@ def seat_words(words: DataFrame, pairs: DataFrame, learned_tokens: int, path: st
     spark = words.sparkSession
     repeated, twice = pairs.agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)), F.count_if(F.col("c") == 2)).first()
     discount = portion(learned_tokens - repeated, twice)
-    root_discount, root_tables = 0.5, words.where("c > 0").count()
+    # A word learned once has one table everywhere, so only the others are seated; the single ones are added to the sums.
+    several, rare = words.where("c > 1"), words.where("c < 2")
+    single = rare.where("c = 1").count()
+    root_discount, root_tables = 0.5, several.count() + single
 
     def totals(pairs: DataFrame, tables: str) -> DataFrame:
         """Each word's ``tables`` in its own restaurant, and its ``customers`` in the shared one, which are its tables in all others."""
         saved = lambda side: pairs.groupBy(F.col(side).alias("word")).agg(F.sum(F.col("c") - F.col(tables)).alias(f"{side}_saved"))
         left = lambda side: F.col("c") - F.coalesce(f"{side}_saved", F.lit(0))
-        both = words.join(saved("context"), "word", "left").join(saved("word"), "word", "left")
+        both = several.join(saved("context"), "word", "left").join(saved("word"), "word", "left")
         return both.select(*words.columns, left("context").alias("tables"), left("word").alias("customers"))
 
     def seat_shared(root_discount: float, root_tables: int, seed: int):
@@ -248,28 +265,34 @@ def seat_words(words: DataFrame, pairs: DataFrame, learned_tokens: int, path: st
 
         return per_row(work, ["context", "word", "c"], ["c", "shared", "tables"], ["t", "mean"])
 
-    seated = pairs.withColumn("t", F.lit(1).cast("long"))
+    seated = pairs.where("c > 1").withColumn("t", F.lit(1).cast("long"))
     for k in range(rounds):
         run = seat_shared(root_discount, root_tables, k)
         totals(seated, "t").mapInArrow(run, "word long, spelled double, tables long, customers long, at_root long").write.parquet(f"{path}/shared{k}")
         shared = spark.read.parquet(f"{path}/shared{k}")
         sums = F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("at_root"), F.lit(0))
         customers, root_tables, once, twice = shared.agg(*sums, *(F.count_if(F.col("customers") == x) for x in (1, 2))).first()
-        root_discount = portion(once, twice)
+        customers, root_tables = customers + single, root_tables + single
+        root_discount = portion(once + single, twice)
         opening = float(np.log10(strength + root_discount * root_tables))
         own = F.col("customers") - root_discount * F.col("at_root")
         # The spelling of a long word may be too unlikely for a plain number, so a word that isn't seated keeps its logarithm.
         mixed = F.when(F.col("customers") > 0, F.log10(own + F.pow(F.lit(10.0), F.col("spelled") + opening))).otherwise(F.col("spelled") + opening)
-        shared = shared.withColumn("shared", mixed - float(np.log10(strength + customers)))
+        mixed = (mixed - float(np.log10(strength + customers))).alias("shared")
+        shared = shared.select("word", mixed, "tables")
         rows = seated.drop("t", "mean").join(shared.select("word", "shared"), "word").join(shared.select(F.col("word").alias("context"), "tables"), "context")
         rows.mapInArrow(seat_contexts(k), "context long, word long, c long, t long, mean double").write.parquet(f"{path}/seated{k}")
         seated = spark.read.parquet(f"{path}/seated{k}")
-    last = totals(seated, "mean").join(shared.select("word", "shared"), "word")
+        for old in (f"shared{k - 1}", f"seated{k - 1}") if k else ():
+            remove_scratch(spark, f"{path}/{old}")
+    found = totals(seated, "mean").join(shared.select("word", "shared"), "word").select("word", "c", "shared", "tables")
+    rare = rare.withColumns({"customers": F.col("c"), "at_root": F.col("c")}).select("word", "c", mixed, F.col("c").cast("double").alias("tables"))
     return (
-        last.select("word", "c", "shared", F.log10(strength + discount * F.col("tables")).alias("opening"), F.log10(strength + F.col("c")).alias("log_customers")),
-        seated.select("context", "word", (F.col("c") - discount * F.col("mean")).alias("seated")),
+        found.unionByName(rare).select("word", "c", "shared", F.log10(strength + discount * F.col("tables")).alias("opening"), F.log10(strength + F.col("c")).alias("log_customers")),
+        seated.select("context", "word", (F.col("c") - discount * F.col("mean")).alias("seated"))
+        .unionByName(pairs.where("c = 1").select("context", "word", F.lit(1 - discount).alias("seated"))),
         discount,
-    )
+    )
 
 
 def frequent_from(scored: DataFrame, most: int) -> float:
@@ -311,9 +334,8 @@ def score_singly(encoded: DataFrame, words: DataFrame, n_frequent: int, end: int
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes = pc.list_value_length(batch.column("words")).to_numpy().astype(np.int64)
-            ids, firsts = batch.column("words").flatten().to_numpy(), np.cumsum(sizes) - sizes
-            before = np.append(end, ids[:-1])
+            sizes, ids, before = flat(batch, end)
+            firsts = np.cumsum(sizes) - sizes
             other = (ids < 0) | (ids >= n_frequent) | (before < 0) | (before >= n_frequent)
             w, u = np.where(other, n_frequent, ids), np.where(other, n_frequent, before)
             rest, learned = opening[u] + shared[w], np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
@@ -345,9 +367,9 @@ def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id",
         found = counts.where(F.col("total") >= frequent_from(counts, frequent_words)).select("word").toArrow()["word"].to_numpy()
         frequent = spark.sparkContext.broadcast(np.append(np.sort(found), np.iinfo(np.int64).max))
         end = int(numbers(frequent.value, digests([END]))[0])
-        encode(rows, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+        encode(rows, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts", compression="zstd")
         encoded = spark.read.parquet(f"{path}/texts")
-        pairs = word_pairs(encoded, end, "learned").groupBy("context", "word").agg(F.count_if("learned").alias("c"), F.count(F.lit(1)).alias("total"))
+        pairs = word_pairs(encoded, end).groupBy("context", "word").agg(F.count_if("learned").alias("c"), F.count(F.lit(1)).alias("total"))
         pairs.where("c > 0 and total > 1").drop("total").write.parquet(f"{path}/pairs")
         letters = spark.sparkContext.broadcast(train_spelling(counts))
 
@@ -365,19 +387,20 @@ def score_documents(docs: DataFrame, learned: F.Column, id_col: str = "doc_id",
         once = F.log10(1 - discount + F.pow(F.lit(10.0), rest))
         more = F.log10(F.col("seated") + F.pow(F.lit(10.0), rest))
         repeated = seated.join(words.select("word", "shared"), "word").join(as_context, "context")
-        repeated.select("context", "word", (more - once).alias("in_learned"), (more - rest).alias("in_other")).write.parquet(f"{path}/repeated")
+        repeated.select("context", "word", (more - once).cast("float").alias("in_learned"), (more - rest).cast("float").alias("in_other")).write.parquet(f"{path}/repeated")
+        for part in ("counts", "pairs", "words"):
+            remove_scratch(spark, f"{path}/{part}")
 
         score_singly(encoded, words, len(found), end, discount).write.parquet(f"{path}/scores")
         scores = spark.read.parquet(f"{path}/scores")
         other = scores.select("row", "learned", F.inline("others")).join(words.drop("opening", "log_customers"), "word").join(as_context, "context")
         alone = F.when(F.col("learned"), once).otherwise(rest) - F.col("log_customers")
         other = other.select("row", "known", "base", alone.alias("score"))
-        again = word_pairs(encoded, end, "row", "learned").join(spark.read.parquet(f"{path}/repeated").hint("shuffle_hash"), ["context", "word"])
+        again = word_pairs(encoded, end).join(spark.read.parquet(f"{path}/repeated").hint("shuffle_hash"), ["context", "word"])
         again = again.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.when(F.col("learned"), F.col("in_learned")).otherwise(F.col("in_other")).alias("score"))
         sums = [F.sum(c).alias(f"{c}2") for c in ("known", "base", "score")]
         other.unionByName(again).groupBy("row").agg(*sums).write.parquet(f"{path}/rest")
-    for part in ("counts", "pairs", "texts"):
-        remove_scratch(spark, f"{path}/{part}")
+    remove_scratch(spark, f"{path}/texts")
     both = lambda c: F.col(c) + F.coalesce(f"{c}2", F.lit(0))
     return scores.join(spark.read.parquet(f"{path}/rest"), "row", "left").select(
         F.col("id").alias(id_col), (~F.col("learned")).alias("held_out"), "n_tokens", both("known").cast("long").alias("n_known"),
