@@ -164,3 +164,21 @@ def test_change_feed_goes_on_where_it_stopped(spark, stored, tmp_path):
     assert deliver() == {("removed", 1, "a", 1.0), ("added", 1, None, None)} and deliver() == set()
     stored.append(spark.createDataFrame([("b", "c", 2.0)], DDL))
     assert deliver() == {("added", 1, "b", 2.0)}
+
+
+def test_order_history_ends_versions_that_a_later_load_replaces(spark, tmp_path):
+    history = VersionedTable(spark, str(tmp_path / "history"))
+    ddl = "transaction_id string, customer_id string, product_id string, amount double, quantity int, transaction_date string, discount_code string, payment_method string, landed_at timestamp"
+    record = lambda key, amount, at: (key, "c", None, amount, 1, "d", None, "card", at)
+    load = lambda *found: U.add_order_versions(history, spark.createDataFrame([record(*x) for x in found], ddl))
+    brief = lambda df: sorted((r.transaction_id, str(r.amount), r.valid_from, r.valid_to) for r in df.collect())
+    jan, feb, mar, apr = (dt.datetime(2026, m, 5) for m in (1, 2, 3, 4))
+    first = load(("a", 1.0, jan), ("a", 1.0, feb), ("b", float("nan"), jan), ("b", float("nan"), feb), ("c", 3.0, feb), ("c", 2.0, feb), (None, 1.0, jan))
+    assert brief(first) == [("a", "1.0", jan, None), ("b", "nan", jan, None), ("c", "2.0", feb, None)]
+    files = {f.path for f in history.version().files}
+    later = [("a", 1.0, mar), ("b", 5.0, mar), ("b", float("nan"), apr), ("d", 4.0, apr)]
+    want = [("a", "1.0", jan, None), ("b", "5.0", mar, apr), ("b", "nan", jan, mar), ("b", "nan", apr, None), ("c", "2.0", feb, None), ("d", "4.0", apr, None)]
+    assert brief(load(*later)) == want
+    assert files & {f.path for f in history.version().files}, "a month without ended versions keeps its files"
+    number = history.version().number
+    assert brief(load(*later)) == want and history.version().number == number

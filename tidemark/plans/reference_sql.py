@@ -46,6 +46,7 @@ ALL: dict[str, str] = {
     "bronze_to_silver": refine.BRONZE_TO_SILVER_SQL,
     "silver_dedup_repair": refine.SILVER_DEDUP_REPAIR_SQL,
     "silver_upsert_latest": refine.SILVER_UPSERT_LATEST_SQL,
+    "order_version_history": refine.ORDER_VERSION_HISTORY_SQL,
     "silver_change_feed": refine.SILVER_CHANGE_FEED_SQL,
     "daily_revenue_as_of": refine.DAILY_REVENUE_AS_OF_SQL,
     "retention_expiry": refine.RETENTION_EXPIRY_SQL,

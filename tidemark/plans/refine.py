@@ -15,7 +15,7 @@ from tidemark.operators import reports as R
 from tidemark.operators.staging import stage_orders
 from tidemark.plans.audits import SURVIVOR_ORDER_SQL, cleaned_sql
 from tidemark.plans.reports import DAILY_REVENUE_SQL
-from tidemark.plans.upkeep import deliver_changes, load_raw_lines
+from tidemark.plans.upkeep import add_order_versions, deliver_changes, load_raw_lines
 from tidemark.session import scratch_path, table
 from tidemark.sources.versions import VersionedTable
 
@@ -25,6 +25,8 @@ RUN_AT = "2026-05-15 00:30:00"
 SNAPSHOT_AT = "2026-02-15 00:00:00"
 # Retention: silver rows expire 30 days after their load, judged at this time.
 RETENTION_AS_OF = "2026-03-10 00:00:00"
+# The order history is built from what landed before this time, then extended by the rest.
+HISTORY_EXTENDED_AT = "2026-03-01 00:00:00"
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -59,6 +61,27 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliver_changes(stored, feed, [c for c in CL.SILVER_COLUMNS if c != "ingested_at"]).drop("version")
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order that landed, from a stored history that a second load extends."""
+    history, records = VersionedTable(spark, scratch_path(spark, "order-history")), table(spark, data_dir, "order_events")
+    add_order_versions(history, records.where(F.col("landed_at") < CL.as_timestamp(HISTORY_EXTENDED_AT)))
+    return add_order_versions(history, records.where(F.col("landed_at") >= CL.as_timestamp(HISTORY_EXTENDED_AT)))
+
+
+RECORD_COLS_SQL = "transaction_id, customer_id, product_id, amount, quantity, transaction_date, discount_code, payment_method"
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT {RECORD_COLS_SQL}, landed_at, struct_pack({", ".join(f"{c} := {c}" for c in RECORD_COLS_SQL.split(", "))}) AS r
+  FROM order_events WHERE transaction_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id, landed_at ORDER BY transaction_date NULLS LAST, {SURVIVOR_ORDER_SQL.split(", ", 1)[1]}) = 1),
+changed AS (
+  SELECT * FROM states
+  QUALIFY r IS DISTINCT FROM LAG(r) OVER (PARTITION BY transaction_id ORDER BY landed_at))
+SELECT {RECORD_COLS_SQL}, landed_at AS valid_from, LEAD(landed_at) OVER (PARTITION BY transaction_id ORDER BY landed_at) AS valid_to
+FROM changed
+"""
+
+
 def raw_text_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that raw landing text adds to the stored table, which gains the column ``channel``."""
     rejects = VersionedTable(spark, scratch_path(spark, "rejected-lines"))

@@ -16,10 +16,11 @@ from tidemark.functions.text import customer_key
 from tidemark.operators import clean as CL
 from tidemark.operators import reports as R
 from tidemark.operators.audit import bronze_file_manifest
+from tidemark.operators.history import order_versions
 from tidemark.operators.lines import LINE_KEY, read_lines
 from tidemark.operators.staging import stage_orders
-from tidemark.session import checkpoint_dir, spread
-from tidemark.sources.bronze import BRONZE_SCHEMA, landed_file
+from tidemark.session import checkpoint_dir, scratch_path, spread
+from tidemark.sources.bronze import BRONZE_SCHEMA, RECORD_FIELDS, landed_file
 from tidemark.sources.files import list_files, remove_own
 from tidemark.sources.versions import NO_PART, VersionedTable
 
@@ -126,3 +127,33 @@ def deliver_changes(stored: VersionedTable, feed: VersionedTable, columns: list[
     changed = sides.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
     change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
     return feed.append(changed.select(change, F.abs("_n").alias("copies"), *columns, F.lit(versions[-1]).cast("long").alias("version")))
+
+
+def add_order_versions(history: VersionedTable, records: DataFrame) -> DataFrame:
+    """Add landed records to the stored history of orders; returns the history.
+
+    Versions that a new one replaces get their end. Current versions are stored by the month in
+    which they began, apart from ended ones, so a load rewrites only the months whose versions it
+    ends. Loads come in landing order: records that landed before an order's current version are
+    taken as loaded. A load that changes no order commits nothing.
+    """
+    states = records.where(F.col(CL.KEY).isNotNull()).select(*RECORD_FIELDS, F.col("landed_at").alias("valid_from"), F.lit(False).alias("stored"))
+    part = F.when(F.col("valid_to").isNull(), F.date_format("valid_from", "yyyy-MM")).otherwise("ended")
+    if not history.versions():
+        history.replace(order_versions(states).drop("stored"), part=part)
+        return history.read()
+    newest = history.version()
+    current = history.rows_of(newest._replace(files=[f for f in newest.files if f.part != "ended"])).drop("valid_to").withColumn("stored", F.lit(True))
+    since = current.select(CL.KEY, F.col("valid_from").alias("since"))
+    fresh = states.join(since, CL.KEY, "left").where("since is null or valid_from >= since").drop("since")
+    touched = current.join(fresh.select(CL.KEY).distinct(), CL.KEY, "left_semi")
+    path = scratch_path(history.spark, "order-versions")
+    order_versions(touched.unionByName(fresh)).where("not stored or valid_to is not null").write.parquet(path)
+    found = history.spark.read.parquet(path)
+    if not found.isEmpty():
+        ended = found.where("stored")
+        months = [r.month for r in ended.select(F.date_format("valid_from", "yyyy-MM").alias("month")).distinct().collect()]
+        kept = current.where(F.date_format("valid_from", "yyyy-MM").isin(months)).join(ended.select(CL.KEY), CL.KEY, "left_anti")
+        kept = kept.withColumn("valid_to", F.lit(None).cast("timestamp"))
+        history.replace_parts(found.unionByName(kept).drop("stored"), part, months)
+    return history.read()
