@@ -76,6 +76,14 @@ def test_statistics_and_hard_rules(docs, corpus, spark, empty):
     assert quality_rules.judge_quality(docs, labels.limit(0)).where("kept = base_failed").count() == 0
 
 
+def test_every_labelled_row_shapes_the_verdict(spark):
+    """The unusual texts are few and have the highest id hashes of many, so no part of the labels drawn by hash holds one."""
+    texts = "concat_ws(' ', transform(sequence(1, 60), n -> concat(if(bad, '#$%', 'w'), n, repeat('x', pmod(hash(doc_id, n), 5)))))"
+    rows = spark.range(9000).selectExpr("id as doc_id", "row_number() over (order by xxhash64(id)) > 8900 as bad").selectExpr("doc_id", "bad", f"{texts} as text")
+    found = quality_rules.judge_quality(rows, rows.selectExpr("doc_id", "int(not bad) as quality")).join(rows.select("doc_id", "bad"), "doc_id")
+    assert found.where("bad and not kept").count() == 100 and found.where("not bad and kept").count() >= 0.99 * 8900
+
+
 def test_tokens_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

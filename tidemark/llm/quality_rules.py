@@ -4,7 +4,8 @@ Each document gets the counts that common web-text rules use. Two hard rules rej
 very short and mostly repeated texts. The rest is judged by an isolation forest (Liu,
 Ting and Zhou, "Isolation Forest", ICDM 2008): random splits of the statistics isolate
 unusual documents after few steps, so a short mean path marks an anomaly. The path
-length below which a document is rejected is calibrated on labelled rows.
+length below which a document is rejected is calibrated on labelled rows. Every labelled
+row takes part in both; path lengths have three decimals, so counts by path stay few.
 
 Null and empty texts have no words and fail the length rule. Repeated rows get equal
 results. With no labelled rows, or none of low quality, only the hard rules decide.
@@ -12,6 +13,7 @@ results. With no labelled rows, or none of low quality, only the hard rules deci
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from itertools import count
 
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from tidemark.llm.corpus import map_texts
-from tidemark.session import table
+from tidemark.session import checkpoint_dir, table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
+#: Levels of a tree, which bound its size however many rows it is grown from.
+TREE_DEPTH = 8
 SYMBOLS, CAPITALS, MARKS = b"#*$%&|<>", bytes(range(65, 91)), b"!?;:"
 
 
@@ -73,41 +77,50 @@ def usual_path(n: np.ndarray | float) -> np.ndarray:
     return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + np.euler_gamma) - 2 * (n - 1) / np.maximum(n, 1), (n == 2) * 1.0)
 
 
+def grow_tree(rows: np.ndarray, tree_rows: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random splits of ``rows``, as arrays of split column, split value and leaf path by node. The order of rows does not matter.
+
+    Trees of few rows tell anomalies best, as in larger ones extreme values take up the splits. So
+    every row counts as a share of one where there are more than ``tree_rows``, and a split
+    lies between the smallest and the largest value that so many rows would have on average.
+    """
+    share = min(1, tree_rows / max(len(rows), 1))
+    size = 2**TREE_DEPTH
+    column, value, path = np.full(size, -1), np.zeros(size), np.zeros(size)
+    todo = [(1, rows, 0)]
+    while todo:
+        node, x, depth = todo.pop()
+        weight = share * len(x)
+        outer = int((len(x) - weight) / (weight + 1))
+        ordered = np.sort(x, 0)
+        low, high = (ordered[outer], ordered[-1 - outer]) if weight >= 2 else (np.zeros(1), np.zeros(1))
+        varied = np.flatnonzero(high > low)
+        if depth == TREE_DEPTH - 1 or not len(varied):
+            path[node] = depth + usual_path(weight)
+            continue
+        k = rng.choice(varied)
+        at = rng.uniform(low[k], high[k])
+        column[node], value[node] = k, at
+        todo += [(2 * node, x[x[:, k] < at], depth + 1), (2 * node + 1, x[x[:, k] >= at], depth + 1)]
+    return column, value, path
+
+
 class IsolationForest:
-    """Random trees over subsamples, each stored as arrays of split column, split value and leaf path."""
-
-    def __init__(self, rows: np.ndarray, trees: int, sample: int, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.depth = int(np.ceil(np.log2(max(sample, 2)))) + 2
-        self.trees = [self._tree(rows[rng.choice(len(rows), min(sample, len(rows)), replace=False)], rng) for _ in range(trees)]
-
-    def _tree(self, rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        size = 2 ** (self.depth + 1)
-        column, value, path = np.full(size, -1), np.zeros(size), np.zeros(size)
-        todo = [(1, rows, 0)]
-        while todo:
-            node, x, depth = todo.pop()
-            low, high = (x.min(0), x.max(0)) if len(x) else (np.zeros(1), np.zeros(1))
-            varied = np.flatnonzero(high > low)
-            if depth == self.depth - 1 or len(x) < 2 or not len(varied):
-                path[node] = depth + usual_path(len(x))
-                continue
-            k = rng.choice(varied)
-            at = rng.uniform(low[k], high[k])
-            column[node], value[node] = k, at
-            todo += [(2 * node, x[x[:, k] < at], depth + 1), (2 * node + 1, x[x[:, k] >= at], depth + 1)]
-        return column, value, path
+    """Trees made by :func:`grow_tree`."""
+
+    def __init__(self, trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        self.trees = trees
 
     def path_length(self, rows: np.ndarray) -> np.ndarray:
-        """Mean path over all trees; short paths mark anomalies."""
+        """Mean path over all trees, to three decimals; short paths mark anomalies."""
         total, every = np.zeros(len(rows)), np.arange(len(rows))
         for column, value, path in self.trees:
             node = np.ones(len(rows), np.int64)
-            for _ in range(self.depth):
+            for _ in range(TREE_DEPTH - 1):
                 k = column[node]
                 node = np.where(k >= 0, 2 * node + (rows[every, k] >= value[node]), node)
             total += path[node]
-        return total / max(len(self.trees), 1)
+        return np.round(total / max(len(self.trees), 1), 3)
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,14 +134,35 @@ def hard_rules(min_words: int, max_repeat_percent: int) -> F.Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
-def calibrated_threshold(paths: np.ndarray, good: np.ndarray, max_loss: float) -> float:
-    """The path length that rejects most low-quality rows while losing at most ``max_loss`` of the good ones."""
-    if not len(paths) or good.all() or not good.any():
+def grow_forest(rows: DataFrame, id_col: str, trees: int, tree_rows: int) -> IsolationForest:
+    """Trees grown side by side from all ``rows``.
+
+    Rows are dealt to the trees by a hash of their id. Each goes to one tree at least, and to
+    more where the trees would otherwise have fewer than about ``tree_rows`` rows.
+    """
+    found = rows.count()
+    if not found:
+        return IsolationForest([])
+    shares = min(trees, math.ceil(trees * tree_rows / found))
+    dealt = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(shares)), lambda n: F.pmod(F.xxhash64(id_col, n), F.lit(trees))))
+
+    def grow(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        tree = grow_tree(features({k: part[k].to_numpy() for k in COUNTS}), tree_rows, np.random.default_rng(key))
+        return pd.DataFrame({"tree": key, **{k: [v] for k, v in zip(("split", "at", "path"), tree, strict=True)}})
+
+    grown = rows.select(*COUNTS, F.explode(dealt).alias("tree")).groupBy("tree").applyInPandas(grow, "tree long, split array<long>, at array<double>, path array<double>")
+    return IsolationForest([tuple(map(np.asarray, r[1:])) for r in sorted(grown.collect())])
+
+
+def calibrated_threshold(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, max_loss: float) -> float:
+    """The path length that rejects most low-quality rows while losing at most ``max_loss`` of the good ones.
+
+    ``good`` and ``bad`` count the rows of either kind that have each of the ascending ``paths``.
+    """
+    if not good.sum() or not bad.sum():
         return -np.inf
-    cuts = np.unique(paths)
-    lost = np.searchsorted(np.sort(paths[good]), cuts) / good.sum()
-    caught = np.searchsorted(np.sort(paths[~good]), cuts) / (~good).sum()
-    return float(cuts[np.argmax(np.where(lost <= max_loss, caught - lost, -1))])
+    lost, caught = ((np.cumsum(n) - n) / n.sum() for n in (good, bad))
+    return float(paths[np.argmax(np.where(lost <= max_loss, caught - lost, -1))])
 
 
 def judge_quality(
@@ -139,38 +173,30 @@ def judge_quality(
     label_col: str = "quality",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    sample_rows: int = 8000,
     trees: int = 200,
     tree_rows: int = 64,
     max_loss: float = 0.005,
 ) -> DataFrame:
     """Every document's statistics, ``base_failed``, mean ``path_length`` and ``kept``.
 
-    The forest is fitted on at most ``sample_rows`` labelled documents, drawn by a hash of
-    their id; every document is then scored on its whole text.
+    The forest and its threshold come from all labelled documents that pass the hard rules.
+    Texts are read once: their statistics are kept in the session's checkpoint folder.
     """
-    stats = text_statistics(docs, id_col, text_col)
-    drawn = (
-        labels.where(F.col(label_col).isNotNull())
-        .select(F.col(id_col), F.col(label_col).alias("label"))
-        .dropDuplicates([id_col])
-        .orderBy(F.xxhash64(id_col), id_col)
-        .limit(sample_rows)
-    )
-    fit = text_statistics(docs.join(drawn, id_col, "left_semi"), id_col, text_col).join(drawn, id_col)
-    rows = fit.where(~hard_rules(min_words, max_repeat_percent)).orderBy(id_col).toPandas()
-    x = features({k: rows[k].to_numpy() for k in COUNTS})
-    forest = IsolationForest(x, trees if len(x) else 0, tree_rows)
-    threshold = calibrated_threshold(forest.path_length(x), rows["label"].to_numpy() > 0, max_loss)
+    checkpoint_dir(docs.sparkSession)
+    stats = text_statistics(docs, id_col, text_col).withColumn("base_failed", hard_rules(min_words, max_repeat_percent)).checkpoint()
+    good = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg((F.min(label_col) > 0).alias("good"))
+    known = stats.where(~F.col("base_failed")).join(good, id_col)
+    forest = grow_forest(known, id_col, trees, tree_rows)
 
     @F.pandas_udf(DoubleType())
     def path_length(*columns: pd.Series) -> pd.Series:
         return pd.Series(forest.path_length(features({k: c.to_numpy() for k, c in zip(COUNTS, columns, strict=True)})))
 
-    return (
-        stats.withColumn("base_failed", hard_rules(min_words, max_repeat_percent))
-        .withColumn("path_length", path_length(*COUNTS))
-        .withColumn("kept", (~F.col("base_failed") & (F.col("path_length") >= F.lit(threshold))).cast(BooleanType()))
+    by_path = known.groupBy(path_length(*COUNTS).alias("path")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    counts = by_path.orderBy("path").toPandas()
+    threshold = calibrated_threshold(*(counts[k].to_numpy() for k in ("path", "good", "bad")), max_loss)
+    return stats.withColumn("path_length", path_length(*COUNTS)).withColumn(
+        "kept", (~F.col("base_failed") & (F.col("path_length") >= F.lit(threshold))).cast(BooleanType())
     )
 
 
