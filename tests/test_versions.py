@@ -154,6 +154,26 @@ def test_manifest_knows_files_and_expiry_removes_them(spark, landed, stored):
     assert U.expire_landed_files(spark, root, stored, "2026-04-01", 30).count() == 0
 
 
+def tasks_of(spark, group, work):
+    """How many tasks Spark ran for ``work``."""
+    spark.sparkContext.setJobGroup(group, group)
+    work()
+    spark.sparkContext.setJobGroup("", "")
+    told = spark.sparkContext.statusTracker()
+    stages = {s for j in told.getJobIdsForGroup(group) for s in told.getJobInfo(j).stageIds}
+    return sum(i.numCompletedTasks for s in stages if (i := told.getStageInfo(s)))
+
+
+def test_listing_many_landed_files_takes_few_tasks(spark, landed, stored):
+    root, more = landed
+    B.store_landed(more([(5, n) for n in range(300)]), root)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    U.update_manifest(spark, root, stored)
+    assert tasks_of(spark, "expiry", lambda: U.expire_landed_files(spark, root, stored, "2026-04-01", 30)) < 150
+    assert stored.read().count() == 306 and spark.conf.get(setting) == before
+
+
 def test_change_feed_goes_on_where_it_stopped(spark, stored, tmp_path):
     feed = VersionedTable(spark, str(tmp_path / "feed"))
     columns = ["transaction_id", "amount"]

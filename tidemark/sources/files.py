@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +33,26 @@ def same_path(path: Column) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(path, r"^[A-Za-z][\w+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
 
 
+@contextmanager
+def shared_listing(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark lists many folders with one task per core, not one per folder.
+
+    Each task reports some kilobytes of its own to the driver, which for folders with one file is most of what it sends.
+    """
+    setting, tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), tasks)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def list_files(spark: SparkSession, *paths: str, pattern: str = "*.parquet") -> DataFrame:
     """``path`` and ``bytes`` of the given files and of every file under the given folders; no file is opened."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    found = spark.read.schema(schema).format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(list(paths))
+    with shared_listing(spark):
+        found = spark.read.schema(schema).format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(list(paths))
     return found.select("path", F.col("length").alias("bytes"))
 
 
