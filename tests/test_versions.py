@@ -169,7 +169,7 @@ def test_listing_many_landed_files_takes_few_tasks(spark, landed, stored):
     B.store_landed(more([(5, n) for n in range(300)]), root)
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(setting)
-    U.update_manifest(spark, root, stored)
+    assert tasks_of(spark, "manifest", lambda: U.update_manifest(spark, root, stored)) < 150
     assert tasks_of(spark, "expiry", lambda: U.expire_landed_files(spark, root, stored, "2026-04-01", 30)) < 150
     assert stored.read().count() == 306 and spark.conf.get(setting) == before
 

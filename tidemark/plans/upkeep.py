@@ -21,9 +21,12 @@ from tidemark.operators.lines import LINE_KEY, read_lines
 from tidemark.operators.staging import stage_orders
 from tidemark.session import checkpoint_dir, scratch_path, spread
 from tidemark.sources.bronze import BRONZE_SCHEMA, RECORD_FIELDS, landed_file
-from tidemark.sources.files import list_files, remove_own
+from tidemark.sources.files import list_files, remove_own, shared_listing
 from tidemark.sources.versions import NO_PART, VersionedTable
 
+#: A landed record as :func:`~tidemark.sources.bronze.store_landed` keeps it.
+LANDED_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("landed_at", TimestampType()), StructField("source_file", StringType())])
+
 
 def load_raw_lines(lines: DataFrame, silver: VersionedTable, rejects: VersionedTable, at: dt.datetime | str, extra: tuple[str, ...] = ("channel",)) -> DataFrame:
     """Load raw order lines into silver; returns the rows that were appended.
@@ -44,12 +47,16 @@ def load_raw_lines(lines: DataFrame, silver: VersionedTable, rejects: VersionedT
 
 def update_manifest(spark: SparkSession, landing_root: str, manifest: VersionedTable, at: dt.datetime | str | None = None) -> DataFrame:
     """Add a row for every landed file that the manifest lacks; returns these rows. Known files are listed, but not opened."""
+    landed = spark.read.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    if not manifest.versions():
+        with shared_listing(spark):
+            return manifest.append(bronze_file_manifest(landed.parquet(landing_root)), at)
     files = list_files(spark, landing_root).withColumn("source_file", landed_file(F.col("path")))
-    if manifest.versions():
-        files = files.join(manifest.read().select("source_file"), "source_file", "left_anti")
-    pending = [r.path for r in files.select("path").collect()]
-    no_records = spark.createDataFrame([], StructType([*BRONZE_SCHEMA, StructField("source_file", StringType()), StructField("landed_at", TimestampType())]))
-    return manifest.append(bronze_file_manifest(spark.read.parquet(*pending) if pending else no_records), at)
+    new = files.join(manifest.read().select("source_file"), "source_file", "left_anti")
+    pending = [r.path for r in new.select("path").collect()]
+    with shared_listing(spark):
+        found = landed.parquet(*pending) if pending else spark.createDataFrame([], LANDED_SCHEMA)
+    return manifest.append(bronze_file_manifest(found), at)
 
 
 def expire_landed_files(spark: SparkSession, landing_root: str, manifest: VersionedTable, as_of: dt.datetime | str, days: int = 30) -> DataFrame:
