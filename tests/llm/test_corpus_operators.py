@@ -445,6 +445,17 @@ def test_seating_keeps_exact_shares():
     assert mean.mean() == pytest.approx((weights * [1, 2, 3]).sum() / weights.sum(), rel=0.01)
 
 
+def test_many_customers_keep_exact_shares():
+    a, d, c = 1.7, 0.6, 60
+    ways = [1.0]
+    for seated in range(1, c):
+        ways = [x * (seated - d * (t + 1)) + y for t, (x, y) in enumerate(zip([*ways, 0.0], [0.0, *ways], strict=True))]
+    weights = np.array(ways) * a ** np.arange(c)
+    expected = (weights * np.arange(1, c + 1)).sum() / weights.sum()
+    found, mean = language_model.settle(np.full(5000, c), np.full(5000, a), d, 4, np.random.default_rng(5))
+    assert found.mean() == pytest.approx(expected, rel=0.03) and mean.mean() == pytest.approx(expected, rel=0.03)
+
+
 def test_probabilities_after_each_word_add_up(spark, scratch):
     rng = random.Random(12)
     text = [min(int(rng.expovariate(0.2)), 39) for _ in range(4000)]
